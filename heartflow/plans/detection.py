@@ -19,7 +19,6 @@ from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import distinct_records
 from heartflow.operators.score import FIXED_RULE, LinearRule
 from heartflow.schema import (
-    CATEGORICAL,
     DEVICE_ID,
     FEATURES,
     FIXED_VOCABULARY,
@@ -181,18 +180,3 @@ def monitor_frame(log: DataFrame) -> DataFrame:
     parsed = parse_log(log, schema=MONITOR_SCHEMA)
     return parsed.select(*POSITION, *MONITOR_SCHEMA.fieldNames())
 
-
-__all__ = [
-    "CATEGORICAL",
-    "alerts_with_labels",
-    "classify",
-    "detect",
-    "detect_alerts",
-    "detection_counts",
-    "monitor_readings",
-    "outcomes",
-    "parse_readings",
-    "rejected_readings",
-    "score_classified",
-    "scored_readings",
-]
