@@ -81,6 +81,9 @@ def score_external(
     ``prediction``.  Batches are independent, so batch size and row order do
     not change any row, and an empty batch yields nothing.
     """
+    from heartflow.session import ship_package
+
+    ship_package(df.sparkSession)
     features = list(features)
     keep = list(keep)
     key = id(make_predictor)

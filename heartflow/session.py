@@ -3,8 +3,10 @@ and the settings the applications start with."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,26 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, as
+    ``--py-files`` would: zip its sources once per application on the
+    driver and add the zip to the context, which serves it to executors."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    local = os.path.join(tempfile.mkdtemp(prefix="heartflow-pyfiles-"), "heartflow.zip")
+    with zipfile.ZipFile(local, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)

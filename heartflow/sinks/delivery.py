@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heartflow.operators.validate import field_texts
+from heartflow.session import ship_package
 from heartflow.schema import ALERT_FIELDS, DEVICE_ID, FEATURES, PUSH_BODY, PUSH_TITLE
 
 OUTCOME_SCHEMA = T.StructType(
@@ -35,6 +36,8 @@ def deliver(df: DataFrame, id_col: str, payload_col: str, make_transport: Callab
     """Send ``payload_col`` of every row with ``make_transport().send`` and
     return ``(id, channel, status, message_id, error)`` per row."""
 
+    ship_package(df.sparkSession)
+
     def run(batches):
         transport = None
         for batch in batches:
