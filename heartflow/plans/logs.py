@@ -18,6 +18,33 @@ LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "tim
 # Offsets per block when stitching per-partition running values.
 OFFSET_BLOCK = 100_000
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# views below that plain SQL states directly; tests compare the jobs with it.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM heartbeat_log)
+GROUP BY topic, "partition"
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM heartbeat_log WHERE topic = 'heartbeat')
+GROUP BY "partition", key, value, "timestamp"
+HAVING count(*) >= 2
+"""
+
+RECORDS_PER_KEY_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", key FROM heartbeat_log WHERE topic = 'heartbeat')
+SELECT key, count(*) AS records, count(*) / (SELECT count(*) FROM r) AS share
+FROM r GROUP BY key
+"""
+
+DEDUP_LOG_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM heartbeat_log
+"""
+
 
 def _heartbeat_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Distinct heartbeat-topic records, projected to ``columns`` first."""
