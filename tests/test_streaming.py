@@ -90,3 +90,34 @@ def test_monitor_stream_prints_every_row_once(spark, scratch, scale):
     printed = spark.read.parquet(f"{scratch}/printed").drop("batch_id")
     want = detection.monitor_readings(spark, src)
     assert printed.exceptAll(want).count() == 0 and want.exceptAll(printed).count() == 0
+
+
+def test_relay_stream_equals_batch_relay(spark, scratch):
+    from heartflow.plans import relay
+    from heartflow.schema import DEVICE_MESSAGE_SCHEMA
+
+    src = folder("odd")
+    table = pq.read_table(f"{src}/device_messages.parquet")
+    os.makedirs(f"{scratch}/in/device_messages.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{scratch}/in/device_messages.parquet/part-0.parquet")
+    pq.write_table(table.slice(half), f"{scratch}/in/device_messages.parquet/part-1.parquet")
+    messages = stream_table(spark, f"{scratch}/in", "device_messages", DEVICE_MESSAGE_SCHEMA, max_files_per_trigger=1)
+    run_to_end(jobs.relay_stream(messages, f"{scratch}/out", f"{scratch}/cp", once=True))
+    got = spark.read.parquet(f"{scratch}/out/log").drop("batch_id")
+    want = relay.relay_device_messages(spark, src)
+    assert got.count() == got.select("message_id").distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").drop("batch_id")
+    want_bad = relay.relay_quarantine(spark, src)
+    assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
+
+
+def test_upsert_twice_keeps_one_row_per_alert(spark):
+    from heartflow.plans import streams
+
+    src = folder("odd")
+    table = streams.upsert_alerts_table(spark, src, passes=2)
+    want = detection.detect_alerts(spark, src)
+    assert table.count() == want.count() == table.select("alert_id").distinct().count()
+    assert table.select(*want.columns).exceptAll(want).count() == 0
