@@ -12,8 +12,10 @@ their anchor and form one *stretch*.
 3. Different stretches with the same anchor are compared in full: their texts
    meet in one task, where a suffix structure (``Finder``) gives the repeats.
 4. An anchor with more than ``GROUP`` different stretches, such as a phrase in
-   a third of all documents, is not brought together.  Its prefix is lengthened
-   to whole windows, and these are counted.
+   a third of all documents, is not brought together.  Its stretches are split
+   into cells of a few windows, for which steps 1 and 2 are done again with what
+   a cell's windows have in common as a longer anchor.  The windows of the few
+   cells left are counted.
 
 Rows without text, or with fewer symbols than a window, have no window.  Equal
 rows are separate occurrences of the same text.
@@ -41,6 +43,7 @@ PIECE = 1 << 20
 
 STRETCH_KEY = ["anchor", "form", "before", "windows"]
 SPANS = "array<struct<start:int,end:int>>"
+CELLS = "array<struct<cell:int,core:long,form:long,first:int,hashes:array<long>>>"
 PLACED = "row_a long, row_b int, at int, anchor long, form long, before int, windows int"
 
 #: Gives repeats among texts around one anchor, from what stands before it
@@ -56,6 +59,11 @@ class Kind:
     window: int
     anchor: int
 
+    @property
+    def cell(self) -> int:
+        """Windows in a cell: about the root of a stretch's largest number."""
+        return max(1, round((self.window - self.anchor) ** 0.5))
+
     @property
     def width(self) -> int:
         """Bytes that stand for a symbol in a task."""
@@ -112,8 +120,21 @@ def scan(kind: Kind) -> Callable:
     return scanned
 
 
+def cells(values: np.ndarray, before: int, windows: int, kind: Kind) -> list[dict]:
+    """The cells of a stretch: windows whose distance to the anchor, divided by
+    the size of a cell, is the same."""
+    runs, found = Runs(values), []
+    hashes = runs.every(kind.window).view(np.int64)
+    for cell in range((before - windows + 1) // kind.cell, before // kind.cell + 1):
+        core = before - cell * kind.cell
+        first, last = max(0, core - kind.cell + 1), min(windows - 1, core)
+        a, b = runs.at(np.array([core, first]), np.array([core - kind.cell + 1, last]) + kind.window).view(np.int64).tolist()
+        found.append({"cell": cell, "core": a, "form": b, "first": first, "hashes": hashes[first : last + 1]})
+    return found
+
+
 def cut(kind: Kind) -> Callable:
-    """The symbols of wanted stretches; of crowded anchors, their windows' hashes."""
+    """The symbols of wanted stretches; of those with crowded anchors, the cells."""
 
     def cuts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -124,9 +145,9 @@ def cut(kind: Kind) -> Callable:
                 for w in wanted:
                     part = symbols[w["at"] : w["at"] + w["windows"] + kind.window - 1]
                     crowded = w["forms"] > GROUP
-                    every = Runs(kind.values(part)).every(kind.window).view(np.int64) if crowded else None
-                    out.append((w["anchor"], w["form"], w["before"], w["windows"], w["copies"], None if crowded else part.tobytes(), every))
-            yield pd.DataFrame(out, columns=[*STRETCH_KEY, "copies", "symbols", "hashes"])
+                    split = cells(kind.values(part), w["before"], w["windows"], kind) if crowded else None
+                    out.append((w["anchor"], w["form"], w["before"], w["windows"], w["copies"], None if crowded else part.tobytes(), split))
+            yield pd.DataFrame(out, columns=[*STRETCH_KEY, "copies", "symbols", "cells"])
 
     return cuts
 
@@ -172,22 +193,57 @@ def compare(kind: Kind, finder: Finder) -> Callable:
     return compared
 
 
+def repeated_in_cells(crowded: DataFrame, kind: Kind) -> DataFrame:
+    """Repeated spans of stretches that are given as cells."""
+    core, form = ["anchor", "cell", "core"], ["anchor", "cell", "core", "cell_form", "offset"]
+    parts = crowded.select(*STRETCH_KEY, "copies", F.explode("cells").alias("c")).select(
+        *STRETCH_KEY, "copies", "c.cell", "c.core", F.col("c.form").alias("cell_form"), "c.first", (F.col("before") - F.col("c.first")).alias("offset"), "c.hashes"
+    )
+    forms = saved(parts.groupBy(*form).agg(F.sum("copies").alias("copies"), F.min("hashes").alias("hashes")), "cells")
+    several = saved(forms.groupBy(*core).agg(F.count("*").alias("n")).filter("n > 1").select(*core), "cell_cores")
+    windows = forms.join(several, core, "left_semi").select(*form, "copies", F.posexplode("hashes").alias("nth", "hash"))
+    window = ["anchor", "distance", "hash"]
+    windows = windows.withColumn("distance", F.col("offset") - F.col("nth"))
+    again = saved(windows.groupBy(*window).agg(F.sum("copies").alias("n")).filter("n > 1").select(*window), "cell_windows")
+    partly = (
+        windows.filter("copies = 1").join(again, window, "left_semi").groupBy(*form).agg(F.collect_list("nth").alias("nths"))
+    )
+    wholly = forms.filter("copies > 1").select(*form, F.sequence(F.lit(0), F.size("hashes") - 1).alias("nths"))
+    return (
+        parts.filter("copies = 1")
+        .select(*STRETCH_KEY, *form[1:], "first")
+        .join(wholly.unionByName(partly), form)
+        .groupBy(*STRETCH_KEY)
+        .agg(F.flatten(F.collect_list(F.transform("nths", lambda nth: spanned(F.col("first") + nth, kind)))).alias("spans"))
+    )
+
+
+def spanned(start: Column, kind: Kind) -> Column:
+    return F.struct(start.cast("int").alias("start"), (start + kind.window).cast("int").alias("end"))
+
+
 def repeated_spans(docs: DataFrame, text: Column, id_col: str, text_col: str, kind: Kind, finder: Finder) -> DataFrame:
     """``row_a``, ``row_b`` (see ``row_keys``) and ``marks`` of every row with
-    repeated windows: where a stretch starts and its repeated spans, in symbols."""
+    repeated windows: where a stretch starts and its repeated spans, in symbols.
+
+    Totals by anchor are written before they are joined, so that Spark can
+    split the rows of a frequent anchor among tasks.
+    """
     keys = row_keys(id_col, text_col)
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") + kind.window - 1).alias("end")))
     placed = docs.filter(F.col(text_col).isNotNull()).select(*keys, text.alias("text")).mapInPandas(scan(kind), PLACED)
-    met = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    met = saved(placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     shared = saved(placed.join(met, "anchor", "left_semi"), "shared_anchors")
 
     forms = shared.groupBy(*STRETCH_KEY).agg(
         F.count("*").alias("copies"), F.min(F.struct("row_a", "row_b", "at")).alias("place")
     )
-    groups = forms.groupBy("anchor").agg(F.count("*").alias("forms"), F.min("copies").alias("least"))
     # Forms to compare: their anchor has several, and one of them occurs once.
+    groups = saved(
+        forms.groupBy("anchor").agg(F.count("*").alias("forms"), F.min("copies").alias("least")).filter("forms > 1 and least = 1"), "groups"
+    )
     wanted = (
-        forms.join(groups.filter("forms > 1 and least = 1"), "anchor")
+        forms.join(groups, "anchor")
         .groupBy("place.row_a", "place.row_b")
         .agg(F.collect_list(F.struct(F.col("place.at").alias("at"), *STRETCH_KEY, "copies", "forms")).alias("wanted"))
     )
@@ -195,7 +251,7 @@ def repeated_spans(docs: DataFrame, text: Column, id_col: str, text_col: str, ki
         packed_texts(docs, text, id_col, text_col)
         .join(wanted, ["row_a", "row_b"])
         .select("packed", "wanted")
-        .mapInPandas(cut(kind), "anchor long, form long, before int, windows int, copies long, symbols binary, hashes array<long>"),
+        .mapInPandas(cut(kind), f"anchor long, form long, before int, windows int, copies long, symbols binary, cells {CELLS}"),
         "compared_stretches",
     )
     compared = (
@@ -206,16 +262,7 @@ def repeated_spans(docs: DataFrame, text: Column, id_col: str, text_col: str, ki
         .mapInPandas(compare(kind, finder), f"anchor long, form long, before int, windows int, spans {SPANS}")
         .filter(F.size("spans") > 0)
     )
-    windows = parts.filter("hashes is not null").select(*STRETCH_KEY, "copies", F.posexplode("hashes").alias("start", "hash"))
-    window_key = ["anchor", "offset", "hash"]
-    windows = windows.withColumn("offset", F.col("before") - F.col("start"))
-    repeated = windows.groupBy(*window_key).agg(F.sum("copies").alias("n")).filter("n > 1").select(*window_key)
-    counted = (
-        windows.filter("copies = 1")
-        .join(repeated, window_key, "left_semi")
-        .groupBy(*STRETCH_KEY)
-        .agg(F.collect_list(F.struct("start", (F.col("start") + kind.window).alias("end"))).alias("spans"))
-    )
+    counted = repeated_in_cells(parts.filter("cells is not null"), kind)
     wholly = forms.filter("copies > 1").select(*STRETCH_KEY, whole.alias("spans"))
     return (
         shared.join(wholly.unionByName(compared).unionByName(counted), STRETCH_KEY)
