@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartflow.llm.symbols import BASES, LETTERS, Runs, word_bounds, word_hashes
-from heartflow.llm.tables import row_keys, saved
+from heartflow.llm.tables import group_edges, row_keys, saved, whole_groups
 from heartflow.session import ship_package
 
 # Different stretches of one anchor that may meet in a task: about 200 KB.
@@ -168,27 +168,11 @@ def compare(kind: Kind, finder: Finder) -> Callable:
         return spans
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-
-        def settle(ready: pd.DataFrame) -> pd.DataFrame:
-            edges = np.flatnonzero(np.diff(ready["anchor"].to_numpy())) + 1
-            spans = []
-            for a, b in zip([0, *edges], [*edges, len(ready)], strict=True):
-                spans += spans_of(ready.iloc[a:b])
-            return ready[STRETCH_KEY].assign(spans=[[{"start": s, "end": e} for s, e in x] for x in spans])
-
-        for batch in batches:
-            last = batch["anchor"].iloc[-1] if len(batch) else None
-            if held and (last is None or last == held[0]["anchor"].iloc[0]):
-                held.append(batch)
-                continue
-            together = pd.concat([*held, batch], ignore_index=True)
-            open_end = (together["anchor"] == last).to_numpy()
-            held = [together[open_end]]
-            if not open_end.all():
-                yield settle(together[~open_end])
-        if held:
-            yield settle(pd.concat(held, ignore_index=True))
+        for rows in whole_groups(batches, "anchor"):
+            edges, spans = group_edges(rows["anchor"].to_numpy()).tolist(), []
+            for a, b in zip(edges, edges[1:], strict=False):
+                spans += spans_of(rows.iloc[a:b])
+            yield rows[STRETCH_KEY].assign(spans=[[{"start": s, "end": e} for s, e in x] for x in spans])
 
     return compared
 

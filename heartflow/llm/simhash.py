@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from heartflow.llm.components import components
 from heartflow.llm.symbols import LOWER, word_bounds
-from heartflow.llm.tables import saved
+from heartflow.llm.tables import group_edges, saved, whole_groups
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
@@ -139,28 +139,16 @@ def linked(farthest: int):
     """Links within each group of equal keys; expects rows sorted by key."""
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, prints = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-
-        def settled(keys: np.ndarray, prints: np.ndarray) -> pd.DataFrame:
-            edges = np.flatnonzero(np.diff(keys)) + 1
-            starts, sizes = np.r_[0, edges], np.diff(np.r_[0, edges, len(keys)])
+        for rows in whole_groups(batches, "key"):
+            prints, edges = rows["print"].to_numpy(np.int64).view(np.uint64), group_edges(rows["key"].to_numpy())
+            starts, sizes = edges[:-1], np.diff(edges)
             pairs = starts[sizes == 2]
             pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= farthest]
             found = list(zip(prints[pairs].tolist(), prints[pairs + 1].tolist(), strict=True))
             for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
                 found += forest(prints[start : start + size], farthest)
             out = np.array(found, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            return pd.DataFrame({"a": out[:, 0], "b": out[:, 1]}).drop_duplicates()
-
-        for batch in batches:
-            keys = np.r_[keys, batch["key"].to_numpy(np.int64)]
-            prints = np.r_[prints, batch["print"].to_numpy(np.int64).view(np.uint64)]
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if whole:
-                yield settled(keys[:whole], prints[:whole])
-                keys, prints = keys[whole:], prints[whole:]
-        if len(keys):
-            yield settled(keys, prints)
+            yield pd.DataFrame({"a": out[:, 0], "b": out[:, 1]}).drop_duplicates()
 
     return links
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +33,27 @@ def row_keys(id_col: str, text_col: str) -> tuple[Column, Column]:
     share them, which is harmless: equal rows get equal results."""
     key, text = F.col(id_col), F.col(text_col)
     return F.xxhash64(key, text).alias("row_a"), F.hash(text, key).alias("row_b")
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """The rows of a partition sorted by ``key`` (64-bit numbers), in frames that
+    hold every row of each of their keys."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        if held and held[0][key].iat[0] == keys[-1]:
+            held.append(batch)
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held or last:
+            yield pd.concat([*held, batch.iloc[:last]], ignore_index=True)
+        held = [batch.iloc[last:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def group_edges(keys: np.ndarray) -> np.ndarray:
+    """Where each group of equal keys starts, and the end of the last."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
