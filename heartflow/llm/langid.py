@@ -6,9 +6,9 @@ each language.  Learned transitions tie neighbouring words together, so that a
 text that switches languages is labelled in stretches.  Forward-backward gives
 each word's distribution over languages.
 
-Training takes texts with known languages, at most ``sample`` of them, cuts
-them into runs of a few words and joins runs of different texts, so that the
-transitions learn where languages change.
+Training takes excerpts (``EXCERPT`` characters) of at most ``SAMPLE`` texts with
+known languages, cuts them into runs of a few words and joins runs of different
+texts, so that the transitions learn where languages change.
 
 A text is labelled in chains of ``CHAIN`` words, each with its own ends.  Its
 language is the one with the most words in expectation, and the score is that
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,14 @@ from pyspark.sql import functions as F
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
-SAMPLE = 3_000
+SAMPLE = 2_000
+EXCERPT = 600
 UNDETERMINED = "und"
 WORDS = regex.compile(r"[\p{L}\p{M}]+")
 SLOTS = 1 << 18
 CHAIN = 64
-REMEMBERED = 200_000
+# Words whose scores a task remembers; more than two stretches of text can hold.
+REMEMBERED = 1_000_000
 STRETCH = 1_000_000
 
 
@@ -46,14 +49,7 @@ def features(word: str) -> list[int]:
     edged = f"<{word}>"
     names = {edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1)}
     names |= {edged[:4], edged[-4:], edged[:5], edged[-5:], "=" + word}
-    return [slot(n) for n in names]
-
-
-def slot(name: str) -> int:
-    value = 2166136261
-    for byte in name.encode():
-        value = (value ^ byte) * 16777619 & 0xFFFFFFFF
-    return (value ^ value >> 15) % SLOTS
+    return [crc32(n.encode()) % SLOTS for n in names]
 
 
 def forward_backward(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +85,13 @@ class Model:
         return np.add.reduceat(self.weights[np.concatenate(found).astype(np.int64)], starts)
 
 
-def train(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 0) -> Model:
+def train(texts: list[str], labels: list[str], rounds: int = 5, seed: int = 0) -> Model:
     """Fits weights and transitions to spliced chains by gradient steps."""
     languages = tuple(sorted(set(labels)))
     rng, number = np.random.default_rng(seed), {name: i for i, name in enumerate(languages)}
     runs = []
     for text, label in zip(texts, labels, strict=True):
-        words = WORDS.findall(text)[:400]
+        words = WORDS.findall(text)
         while words:
             length = int(rng.integers(4, 40))
             runs.append((words[:length], number[label]))
@@ -134,45 +130,96 @@ class Labeller:
     def __init__(self, model: Model) -> None:
         self.model = model
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(model.languages)))
+        self.scores = np.zeros((REMEMBERED, len(model.languages)))
 
     def numbers(self, words: list[str]) -> np.ndarray:
         new = list(set(words) - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.scores, new = {}, self.scores[:0], list(set(words))
+            self.known, new = {}, list(set(words))
         if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.scores = np.vstack([self.scores, self.model.word_scores(new)])
+            first, last = len(self.known), len(self.known) + len(new)
+            self.known.update(zip(new, range(first, last), strict=True))
+            self.scores[first:last] = self.model.word_scores(new)
         return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
-    def words(self, words: list[str]) -> np.ndarray:
-        """The distribution over languages of each word of one sequence."""
-        scores = self.scores[self.numbers(words)] if words else self.scores[:0]
-        out = np.zeros((-(-len(words) // CHAIN) * CHAIN, scores.shape[1]))
-        out[: len(words)] = scores
-        each, _ = forward_backward(out.reshape(-1, CHAIN, scores.shape[1]), self.model.moves)
-        return each.reshape(out.shape)[: len(words)]
+    def words(self, sequences: list[list[str]]) -> list[np.ndarray]:
+        """The distribution over languages of each word of each sequence."""
+        lengths = np.array([len(s) for s in sequences], dtype=np.int64)
+        numbers = self.numbers([w for s in sequences for w in s])
+        # Every sequence starts a chain; words without evidence fill its last one.
+        room = -(-lengths // CHAIN) * CHAIN
+        place = np.arange(len(numbers)) + np.repeat(np.cumsum(room - lengths) - (room - lengths), lengths)
+        scores = np.zeros((int(room.sum()), len(self.model.languages)))
+        scores[place] = self.scores[numbers]
+        each, _ = forward_backward(scores.reshape(-1, CHAIN, scores.shape[1]), self.model.moves)
+        return np.split(each.reshape(scores.shape)[place], np.cumsum(lengths)[:-1])
 
     def texts(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
-        totals, held, owners = np.zeros((len(texts), len(self.model.languages))), [], []
+        totals = np.zeros((len(texts), len(self.model.languages)))
+        held: list[list[str]] = []
+        owners: list[int] = []
 
         def settle() -> None:
-            each = self.words(held)
-            for k in range(each.shape[1]):
-                totals[:, k] += np.bincount(np.repeat(*np.array(owners).T), each[:, k], len(texts))
+            for owner, each in zip(owners, self.words(held), strict=True):
+                totals[owner] += each.sum(axis=0)
             held.clear()
             owners.clear()
 
         for i, text in enumerate(texts):
             for at in range(0, len(text or ""), STRETCH):
-                words = WORDS.findall(text, at, at + STRETCH)
-                # Every text starts a chain of its own.
-                held += words
-                owners.append((i, len(words)))
-                if len(held) >= STRETCH // 8:
+                if words := WORDS.findall(text, at, at + STRETCH):
+                    held.append(words)
+                    owners.append(i)
+                if sum(map(len, held[-50:])) >= STRETCH // 8 or len(held) >= 50:
                     settle()
         if held:
             settle()
         best, sums = totals.argmax(axis=1), totals.sum(axis=1)
         return [(self.model.languages[b], float(t[b] / n)) if n else (UNDETERMINED, 0.0) for b, t, n in zip(best, totals, sums, strict=True)]
+
+
+def fit(texts: DataFrame, text: Column, label: Column, order: Column) -> Model:
+    """A model of labelled texts; ``order`` decides which ones are the sample."""
+    sample = (
+        texts.filter(text.isNotNull() & label.isNotNull())
+        .select(F.substring(text, 1, EXCERPT).alias("text"), label.alias("label"), order.alias("order"))
+        .orderBy("order", "text")
+        .limit(SAMPLE)
+        .toPandas()
+    )
+    return train(sample["text"].tolist(), sample["label"].tolist())
+
+
+def identify(texts: DataFrame, model: Model, text: Column) -> DataFrame:
+    """The rows as ``row``, with ``lang_pred`` and ``score`` of their whole text."""
+    spark = texts.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        labeller = Labeller(shared.value) if shared.value.languages else None
+        for batch in batches:
+            found = labeller.texts(batch.tolist()) if labeller else [(UNDETERMINED, 0.0)] * len(batch)
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    found = F.pandas_udf(labelled, "lang_pred string, score double", F.PandasUDFType.SCALAR_ITER)
+    row = F.struct(*[F.col(f"`{c}`") for c in texts.columns]).alias("row")
+    return texts.select(row, found(text).alias("found")).select("row", "found.lang_pred", "found.score")
+
+
+def held_out(key: Column) -> Column:
+    """A quarter of all documents, from which nothing is learned."""
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> Model:
+    key = F.col("doc_id")
+    return fit(docs.filter(~held_out(key)), F.col("text"), F.col("lang"), F.xxhash64(key))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a model of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    found = identify(docs.select("doc_id", "text"), language_model(docs), F.col("text"))
+    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")

@@ -80,15 +80,17 @@ def shard_of(key: Column, tree: Tree) -> Column:
     return node
 
 
-def assign_shards(docs: DataFrame, tree: Tree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, tree: Tree, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """Shard and slot of every document: ``key``, ``size`` (UTF-8 bytes plus an
     eight-byte header), ``text_crc32``, ``shard``, ``slot`` (gapless from 0 in
-    each shard) and ``grown_shard``, its shard after one more is added."""
+    each shard) and ``grown_shard``, its shard after one more is added; and the
+    ``carried`` columns in a struct ``row``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     placed = docs.select(
         F.col(id_col).alias("key"),
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"),
     ).select(
         "*",
         shard_of(F.col("key"), tree).alias("shard"),
@@ -105,7 +107,7 @@ def assign_shards(docs: DataFrame, tree: Tree, id_col: str = "doc_id", text_col:
     return (
         placed.withColumn("place", place)
         .join(F.broadcast(starts), ["shard", "bucket"])
-        .select("key", "size", "text_crc32", "shard", (F.col("start") + F.col("place") - 1).alias("slot"), "grown_shard")
+        .select("key", "size", "text_crc32", "shard", (F.col("start") + F.col("place") - 1).alias("slot"), "grown_shard", "row")
     )
 
 

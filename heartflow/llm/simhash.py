@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from heartflow.llm.components import components
 from heartflow.llm.symbols import LOWER, word_bounds
-from heartflow.llm.tables import group_edges, saved, whole_groups
+from heartflow.llm.tables import group_edges, row_keys, saved, whole_groups
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
@@ -170,24 +170,39 @@ def fingerprint_links(prints: DataFrame, farthest: int = FARTHEST) -> DataFrame:
     return groups.mapInPandas(linked(farthest), "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, farthest: int = FARTHEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key``, ``print`` (as a signed number) and ``component`` (the smallest
-    key reachable over links, null if all are null) of every document."""
+def classes(docs: DataFrame, shingle: int, farthest: int, id_col: str, text_col: str) -> DataFrame:
+    """``key``, ``row_a``, ``row_b`` (see ``row_keys``), ``print`` and ``root`` (a
+    fingerprint that stands for the component) of every document."""
     ship_package(docs.sparkSession)
 
     def printed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"key": batch["key"], "print": prints.view(np.int64)})
-
-    source = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    key_type = source.schema["key"].dataType.simpleString()
-    prints = saved(source.mapInPandas(printed, f"key {key_type}, print long"), "fingerprints")
-    nodes = saved(prints.groupBy("print").agg(F.min("key").alias("least")), "fingerprint_nodes")
-    groups = components(fingerprint_links(nodes.select("print"), farthest)).withColumnRenamed("node", "print")
-    of_print = nodes.join(groups, "print", "left").select("print", "least", F.coalesce("component", "print").alias("root"))
-    roots = saved(of_print.groupBy("root").agg(F.min("least").alias("component")), "roots")
-    return prints.join(saved(of_print.join(roots, "root").select("print", "component"), "classes"), "print").select("key", "print", "component")
+            yield batch.drop(columns="text").assign(print=prints.view(np.int64))
+
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")
+    source = docs.select(F.col(id_col).alias("key"), *row_keys(id_col, text_col), text)
+    prints = saved(source.mapInPandas(printed, source.drop("text").schema.add("print", "long")), "fingerprints")
+    groups = components(fingerprint_links(prints.select("print").distinct(), farthest)).select(F.col("node").alias("print"), "component")
+    return prints.join(groups, "print", "left").select("key", "row_a", "row_b", "print", F.coalesce("component", "print").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, farthest: int = FARTHEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``key``, ``print`` (as a signed number) and ``component`` (the smallest
+    key reachable over links, null if all are null) of every document."""
+    found = classes(docs, shingle, farthest, id_col, text_col)
+    least = saved(found.groupBy("root").agg(F.min("key").alias("component")), "components")
+    return found.join(least, "root").select("key", "print", "component")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 4, farthest: int = FARTHEST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near copies: of each component, the row with the
+    smallest id stays."""
+    found = classes(docs, shingle, farthest, id_col, text_col)
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "row_a", "row_b")).alias("first"))
+    kept = saved(first.select("first.row_a", "first.row_b"), "kept_rows")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *row_keys(id_col, text_col))
+    return rows.join(kept, ["row_a", "row_b"], "left_semi").dropDuplicates(["row_a", "row_b"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
