@@ -1,10 +1,12 @@
-"""JSON column functions: one lenient parse per value, with a flag for text
-that is not a JSON object at all.
+"""JSON column functions: one lenient parse per value that also tells text
+which is not one JSON object.
 
-Spark's JSON reader already has the semantics a reading needs: names match
-case-sensitively, a repeated name keeps its last value, single quotes and
-NaN/Infinity are accepted, and a field of the wrong JSON type becomes null
-while the other fields are kept.
+The text is parsed as the only element of an array.  Text with something after
+its object, several objects, or none then gives no array of one object, where
+a plain parse would take the first object and ignore the rest.
+
+Names match case-sensitively, single quotes and NaN/Infinity are accepted, and
+a field of the wrong JSON type becomes null while the other fields are kept.
 """
 
 from __future__ import annotations
@@ -13,20 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-# Reader options: permissive parsing that keeps the malformed text aside.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "true",
-    "allowNonNumericNumbers": "true",
-}
-
-
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    """The schema plus a string field that receives text that failed to parse."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+LENIENT = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_text(payload: Column) -> Column:
@@ -34,26 +24,11 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(payload), payload.cast("string"))
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` against ``schema`` (with the corrupt-record field added)."""
-    return F.from_json(text, with_corrupt_field(schema), JSON_OPTIONS)
-
-
-def not_an_object(parsed: Column, text: Column, fields: list[str]) -> Column:
-    """True when ``text`` is not one JSON object.
-
-    ``parsed`` is the result of :func:`parse_object`.  Empty text parses to
-    null.  Broken text sets the corrupt field and leaves every field null; an
-    object whose only known fields have the wrong type does the same, so that
-    rare case is settled by a second, untyped parse that runs only for it.
-    """
-    all_null = F.lit(True)
-    for f in fields:
-        all_null = all_null & parsed[f].isNull()
-    ambiguous = parsed[CORRUPT].isNotNull() & all_null
-    untyped = F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    return (
-        text.isNull()
-        | parsed.isNull()
-        | F.when(ambiguous, untyped.isNull()).otherwise(F.lit(False))
-    )
+def parse_objects(text: Column, schema: T.StructType, options: dict[str, str] = LENIENT) -> Column:
+    """The objects in ``text`` as an array, or null if it is broken."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+
+
+def only_object(objects: Column) -> Column:
+    """The object, if the text was exactly one; else null."""
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))

@@ -41,10 +41,3 @@ def alert_payload(scored: DataFrame, labels: bool = False, vocabulary: Mapping =
     return scored.where(F.col("prediction") == 1).select(
         "partition", "offset", alert_id().alias("alert_id"), *alert_fields(labels, vocabulary)
     )
-
-
-def alert_body(alerts: DataFrame) -> Column:
-    """The JSON object posted for an alert: exactly the 13 fields.  Integers
-    as JSON integers, codes and DEVICE_ID as strings, Oldpeak as a number."""
-    fields = [*FEATURES, DEVICE_ID, "prediction"]
-    return F.to_json(F.struct(*[F.col(f) for f in fields]))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heartflow.operators.encode import code_of, rewrite_aliases
+from heartflow.operators.encode import Vocabulary, add_codes, rewrite_aliases
 from heartflow.schema import (
     ECG_ALIASES,
     FIXED_VOCABULARY,
@@ -31,18 +31,13 @@ def incomplete(columns: Sequence[str] = READING_COLUMNS) -> Column:
     return cond
 
 
-def drop_incomplete(df: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
-    """Drop rows with a null in ``columns`` or a NaN Oldpeak."""
-    return df.where(~incomplete(columns))
-
-
 def non_finite(column: str = "Oldpeak") -> Column:
     return F.col(column).isin(float("inf"), float("-inf"))
 
 
 def classify_readings(
     readings: DataFrame,
-    vocabulary: Mapping[str, Mapping[str, int]] = FIXED_VOCABULARY,
+    vocabulary: Vocabulary = FIXED_VOCABULARY,
     aliases: Mapping[str, str] = ECG_ALIASES,
     alias_column: str = "RestingECG",
     malformed: str | None = "malformed",
@@ -56,10 +51,9 @@ def classify_readings(
     query; they only route the row aside.
     """
     df = readings.withColumn(alias_column, rewrite_aliases(F.col(alias_column), aliases))
+    df = add_codes(df, vocabulary, CODE_SUFFIX)
     unseen = F.lit(False)
-    for column, mapping in vocabulary.items():
-        code = code_of(F.col(column), mapping)
-        df = df.withColumn(column + CODE_SUFFIX, code)
+    for column in vocabulary:
         unseen = unseen | F.col(column + CODE_SUFFIX).isNull()
     reason = (
         F.when(incomplete(required), F.lit(REASON_INCOMPLETE))
@@ -69,17 +63,3 @@ def classify_readings(
     if malformed:
         reason = F.when(F.col(malformed), F.lit(REASON_MALFORMED)).otherwise(reason)
     return df.withColumn("reason", reason)
-
-
-def encoded_features(features: Sequence[str], vocabulary: Mapping[str, Mapping[str, int]]) -> list[Column]:
-    """The feature columns in model order, categoricals replaced by codes and
-    Oldpeak widened to double, each named after its feature."""
-    out = []
-    for f in features:
-        if f in vocabulary:
-            out.append(F.col(f + CODE_SUFFIX).alias(f))
-        elif f == "Oldpeak":
-            out.append(F.col(f).cast("double").alias(f))
-        else:
-            out.append(F.col(f))
-    return out

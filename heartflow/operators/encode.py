@@ -1,29 +1,39 @@
-"""Category aliases and label encoding as literal lookups.
+"""Category aliases and label encoding.
 
-A vocabulary is small (a handful of labels per field), so it travels inside
-the plan as a literal map: no join, no shuffle, and no skew from the few hot
-labels every row shares.
+The fixed vocabulary is a handful of labels per field, so it travels inside the
+plan as a literal map: no join, no shuffle, and no skew from the few hot labels
+every row shares.  A learned vocabulary can grow with the data; it stays a table
+and is joined, by whatever join its size suits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heartflow.schema import ECG_ALIASES
+from heartflow.schema import CATEGORICAL
 
-# Largest vocabulary that is inlined into a plan as a literal map.
-MAX_INLINE_VOCABULARY = 10_000
+
+class LearnedVocabulary:
+    """The codes of categorical fields as a table ``field``, ``value``, ``code``."""
+
+    def __init__(self, table: DataFrame, fields: Sequence[str] = CATEGORICAL):
+        self.table = table
+        self.fields = list(fields)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.fields)
+
+    def __contains__(self, field: str) -> bool:
+        return field in self.fields
+
+
+Vocabulary = Mapping[str, Mapping[str, int]] | LearnedVocabulary
 
 
 def _literal_map(mapping: Mapping) -> Column:
-    if len(mapping) > MAX_INLINE_VOCABULARY:
-        raise ValueError(
-            f"vocabulary of {len(mapping)} entries is too large to inline "
-            f"(limit {MAX_INLINE_VOCABULARY})"
-        )
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
@@ -38,11 +48,6 @@ def rewrite_aliases(value: Column, aliases: Mapping[str, str]) -> Column:
     return out
 
 
-def normalize_values(df: DataFrame, column: str = "RestingECG", aliases: Mapping[str, str] = ECG_ALIASES) -> DataFrame:
-    """Rewrite alias values of one column (whole value, case-sensitive)."""
-    return df.withColumn(column, rewrite_aliases(F.col(column), aliases))
-
-
 def code_of(value: Column, mapping: Mapping[str, int]) -> Column:
     """Integer code of ``value`` by exact match, or null when unseen."""
     if not mapping:
@@ -58,26 +63,13 @@ def label_of(code: Column, mapping: Mapping[str, int]) -> Column:
     return F.try_element_at(_literal_map(inverse), code)
 
 
-def encode_labels(
-    df: DataFrame,
-    vocabulary: Mapping[str, Mapping[str, int]],
-    on_unknown: str = "reject",
-    suffix: str = "",
-) -> DataFrame:
-    """Add the code of every vocabulary column as ``<column><suffix>``.
-
-    ``on_unknown="reject"`` leaves an unseen value's code null, for the
-    caller to route the row aside; ``"error"`` fails the query instead.
-    """
-    if on_unknown not in ("reject", "error"):
-        raise ValueError("on_unknown must be 'reject' or 'error'")
-    out = df
-    for column, mapping in vocabulary.items():
-        code = code_of(F.col(column), mapping)
-        if on_unknown == "error":
-            code = F.when(
-                F.col(column).isNotNull() & code.isNull(),
-                F.raise_error(F.concat(F.lit(f"unseen {column} value: "), F.col(column))),
-            ).otherwise(code)
-        out = out.withColumn(column + suffix, code)
-    return out
+def add_codes(df: DataFrame, vocabulary: Vocabulary, suffix: str) -> DataFrame:
+    """Add the code of each vocabulary field as ``<field><suffix>``, null for
+    values that the vocabulary lacks."""
+    for field in vocabulary:
+        if isinstance(vocabulary, LearnedVocabulary):
+            own = vocabulary.table.where(F.col("field") == field).select(F.col("value").alias("_value"), F.col("code").alias(field + suffix))
+            df = df.join(own, F.col(field) == F.col("_value"), "left").drop("_value")
+        else:
+            df = df.withColumn(field + suffix, code_of(F.col(field), vocabulary[field]))
+    return df

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heartflow.functions.json import not_an_object, parse_object, utf8_text
+from heartflow.functions.json import only_object, parse_objects, utf8_text
 from heartflow.schema import HEARTBEAT_TOPIC, READING_SCHEMA
 
 LOG_POSITION = ("topic", "partition", "offset", "timestamp")
@@ -42,16 +42,15 @@ def parse_payload(
             F.array(
                 F.struct(
                     *[F.col(k) for k in keep],
-                    F.col("_text"),
-                    parse_object(F.col("_text"), schema).alias("_parsed"),
+                    parse_objects(F.col("_text"), schema).alias("_parsed"),
                 )
             )
         )
     )
-    parsed = F.col("_parsed")
+    parsed = only_object(F.col("_parsed"))
     cols = [F.col(k) for k in keep] + [parsed[f].alias(f) for f in fields]
     if flag:
-        cols.append(not_an_object(parsed, F.col("_text"), fields).alias(flag))
+        cols.append(parsed.isNull().alias(flag))
     return expanded.select(*cols)
 
 

@@ -22,11 +22,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str] = POSITION) -> DataFrame:
-    """One row per key, for frames whose rows with equal keys may differ."""
-    return df.dropDuplicates(list(keys))
-
-
 def alert_id(topic: Column | None = None, partition: Column | None = None, offset: Column | None = None) -> Column:
     """Stable id of a log record, ``<topic>-<partition>-<offset>``: the same
     on every run and replay, distinct between records, so a receiver can

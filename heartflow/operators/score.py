@@ -7,21 +7,22 @@ encoded values in model order.  Three kinds are supported:
   it runs inside whole-stage code generation.
 * :class:`SparkModel` — a fitted MLlib ``PipelineModel`` (see
   :mod:`heartflow.operators.training`).
-* :func:`score_external` — any Python object with ``predict`` applied to
-  Arrow batches of rows with ``mapInPandas``, built once per Python worker.
+* :class:`PythonModel` — any Python object with ``predict``, applied to Arrow
+  batches of rows and built once per Python worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from heartflow.schema import FEATURES, FIXED_RULE_BIAS, FIXED_RULE_WEIGHTS
+from heartflow.session import ship_package
 
 
 class LinearRule:
@@ -55,10 +56,10 @@ class LinearRule:
 FIXED_RULE = LinearRule()
 
 
-_PREDICTORS: dict[int, object] = {}
+_PREDICTORS: dict[str, object] = {}
 
 
-def _worker_predictor(key: int, make_predictor: Callable[[], object]) -> object:
+def _worker_predictor(key: str, make_predictor: Callable[[], object]) -> object:
     """Build the predictor at most once per Python worker process."""
     p = _PREDICTORS.get(key)
     if p is None:
@@ -67,38 +68,42 @@ def _worker_predictor(key: int, make_predictor: Callable[[], object]) -> object:
     return p
 
 
+class PythonModel:
+    """A user's Python object as a model of the detection job.
+
+    ``make_predictor()`` is called on executors, once per Python worker, and
+    its ``predict(batch)`` gets Arrow batches of encoded features as a pandas
+    frame and returns one 0/1 per row.
+    """
+
+    def __init__(self, make_predictor: Callable[[], object], features: Sequence[str] = FEATURES):
+        self.make_predictor = make_predictor
+        self.features = list(features)
+        self.key = uuid.uuid4().hex
+
+    def transform(self, df: DataFrame, inputs: Mapping[str, str] | None = None) -> DataFrame:
+        """Add ``prediction`` (int); ``inputs`` maps each feature to the column
+        that holds it."""
+        ship_package(df.sparkSession)
+        inputs = dict(inputs or {f: f for f in self.features})
+        key, make_predictor, features = self.key, self.make_predictor, self.features
+
+        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            predictor = _worker_predictor(key, make_predictor)
+            for batch in batches:
+                found = predictor.predict(batch[features]) if len(batch) else []
+                yield pd.Series(np.asarray(found, dtype="int32"))
+
+        score = F.pandas_udf(predict, "int", F.PandasUDFType.SCALAR_ITER)
+        return df.withColumn("prediction", score(F.struct(*[F.col(inputs[f]).alias(f) for f in features])))
+
+
 def score_external(
     df: DataFrame,
     make_predictor: Callable[[], object],
     features: Sequence[str] = FEATURES,
     keep: Sequence[str] = ("partition", "offset"),
 ) -> DataFrame:
-    """Apply ``make_predictor().predict(batch)`` to Arrow batches of rows.
-
-    ``batch`` is a pandas frame of ``features`` in order; ``predict`` returns
-    one 0/1 per row.  The factory runs on executors, once per Python worker,
-    so large model objects are never shipped per row.  Output: ``keep`` +
-    ``prediction``.  Batches are independent, so batch size and row order do
-    not change any row, and an empty batch yields nothing.
-    """
-    from heartflow.session import ship_package
-
-    ship_package(df.sparkSession)
-    features = list(features)
-    keep = list(keep)
-    key = id(make_predictor)
-    out_schema = T.StructType(
-        [df.schema[k] for k in keep] + [T.StructField("prediction", T.IntegerType())]
-    )
-
-    def run(batches):
-        predictor = _worker_predictor(key, make_predictor)
-        for batch in batches:
-            if batch.empty:
-                continue
-            pred = np.asarray(predictor.predict(batch[features]), dtype="int32")
-            out = batch[keep].copy()
-            out["prediction"] = pred
-            yield out
-
-    return df.select(*keep, *features).mapInPandas(run, out_schema)
+    """``keep`` and the ``prediction`` of a user's Python object for each row
+    of encoded ``features`` (see :class:`PythonModel`)."""
+    return PythonModel(make_predictor, features).transform(df).select(*keep, "prediction")

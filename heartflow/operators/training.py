@@ -15,8 +15,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heartflow.operators.encode import MAX_INLINE_VOCABULARY, code_of, rewrite_aliases
+from heartflow.operators.encode import LearnedVocabulary, Vocabulary, add_codes, rewrite_aliases
 from heartflow.schema import CATEGORICAL, ECG_ALIASES, FEATURES
+from heartflow.session import run_folder
 
 LABEL = "HeartDisease"
 VECTOR = "_features"
@@ -57,24 +58,19 @@ def fit_encoders(
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def vocabulary_of(encoders: DataFrame) -> dict[str, dict[str, int]]:
-    """The encoder table as a dictionary, after checking its size: it is
-    inlined into scoring plans as literal maps."""
-    n = encoders.count()
-    if n > MAX_INLINE_VOCABULARY:
-        raise ValueError(f"vocabulary has {n} entries; at most {MAX_INLINE_VOCABULARY} can be inlined")
-    vocab: dict[str, dict[str, int]] = {}
-    for row in encoders.collect():
-        vocab.setdefault(row["field"], {})[row["value"]] = int(row["code"])
-    return vocab
+def learned(encoders: DataFrame) -> LearnedVocabulary:
+    """The encoder table written once, for all the joins with it."""
+    path = run_folder(encoders.sparkSession, "vocabulary")
+    encoders.write.parquet(path)
+    return LearnedVocabulary(encoders.sparkSession.read.schema(encoders.schema).parquet(path))
 
 
-def encode_features(df: DataFrame, vocabulary: Mapping[str, Mapping[str, int]], aliases: Mapping[str, str] = ECG_ALIASES) -> DataFrame:
+def encode_features(df: DataFrame, vocabulary: Vocabulary, aliases: Mapping[str, str] = ECG_ALIASES) -> DataFrame:
     """Replace the categorical columns by their codes (after aliases) and
     widen Oldpeak to double; unseen values become null."""
     out = df.withColumn("RestingECG", rewrite_aliases(F.col("RestingECG"), aliases))
-    for c, mapping in vocabulary.items():
-        out = out.withColumn(c, code_of(F.col(c), mapping))
+    out = add_codes(out, vocabulary, "_encoded")
+    out = out.drop(*vocabulary).withColumnsRenamed({f + "_encoded": f for f in vocabulary})
     return out.withColumn("Oldpeak", F.col("Oldpeak").cast("double"))
 
 
@@ -85,9 +81,9 @@ def assemble(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
 class HeartModel:
     """A fitted classifier with the vocabulary it was trained on."""
 
-    def __init__(self, classifier, vocabulary: Mapping[str, Mapping[str, int]]):
+    def __init__(self, classifier, vocabulary: LearnedVocabulary):
         self.classifier = classifier
-        self.vocabulary = {k: dict(v) for k, v in vocabulary.items()}
+        self.vocabulary = vocabulary
 
     def transform(self, df: DataFrame, inputs: Mapping[str, str] | None = None) -> DataFrame:
         """Add ``prediction`` (int) to rows whose features are encoded;
@@ -102,23 +98,21 @@ class HeartModel:
             VECTOR, "_raw", "_probability", "_prediction"
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Save the classifier and its vocabulary under one folder."""
         self.classifier.write().overwrite().save(f"{path}/classifier")
-        rows = [(f, v, c) for f, m in self.vocabulary.items() for v, c in m.items()]
-        spark.createDataFrame(rows, "field string, value string, code int").write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.vocabulary.table.write.mode("overwrite").parquet(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HeartModel":
         """Load a saved model once, before scoring starts."""
         classifier = LogisticRegressionModel.load(f"{path}/classifier")
-        vocabulary = vocabulary_of(spark.read.parquet(f"{path}/vocabulary"))
-        return cls(classifier, vocabulary)
+        return cls(classifier, LearnedVocabulary(spark.read.parquet(f"{path}/vocabulary")))
 
 
 def fit_classifier(
     train: DataFrame,
-    vocabulary: Mapping[str, Mapping[str, int]],
+    vocabulary: LearnedVocabulary,
     label: str = LABEL,
     reg_param: float = 0.01,
     max_iter: int = 200,

@@ -14,6 +14,7 @@ from heartflow.functions.text import labelled, positional_text
 from heartflow.functions.time import micros_between, utc_date, utc_hour
 from heartflow.operators.clean import incomplete
 from heartflow.operators.encode import code_of, label_of, rewrite_aliases
+from heartflow.operators.parse import on_topic
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import alert_id, distinct_records
 from heartflow.operators.sequence import previous_in_order
@@ -25,11 +26,14 @@ from heartflow.schema import (
     ECG_ALIASES,
     FEATURES,
     FIXED_VOCABULARY,
+    HEARTBEAT_TOPIC,
     READING_COLUMNS,
     REASON_INCOMPLETE,
     REASON_NON_FINITE,
     REASON_UNSEEN,
 )
+from heartflow.sources.tables import read_table
+
 
 ORDER = ["timestamp", "offset", "partition"]
 
@@ -244,7 +248,9 @@ def heavy_hitter_devices_approx(spark: SparkSession, folder: str, share: float =
     reported counts are exact, well inside the allowed estimate error."""
     r = distinct_records(_readings(spark, folder).select("partition", "offset", DEVICE_ID))
     counts = r.groupBy(DEVICE_ID).agg(F.count(F.lit(1)).alias("records_estimate"))
-    total = r.agg(F.count(F.lit(1)).alias("_n"))
+    # The total needs no parse: positions are columns of the log.
+    positions = on_topic(heartbeat_log(spark, folder)).select("partition", "offset").distinct()
+    total = positions.agg(F.count(F.lit(1)).alias("_n"))
     return (
         counts.where(F.col(DEVICE_ID).isNotNull())
         .crossJoin(F.broadcast(total))
@@ -316,3 +322,43 @@ def reading_json_export(spark: SparkSession, folder: str) -> DataFrame:
     body = F.to_json(F.struct(*[F.col(c) for c in READING_COLUMNS]))
     return distinct_records(r.select("partition", "offset", body.alias("json")))
 
+
+def device_alert_rate_windowed(spark: SparkSession, folder: str, length: str = "1 hour", every: str = "10 minutes") -> DataFrame:
+    """Alerts of each device in sliding windows of record time, to judge how
+    soon a device may alert again."""
+    windows = F.window("timestamp", length, every)
+    counts = _alerts_with_time(spark, folder).groupBy(DEVICE_ID, windows).agg(F.count(F.lit(1)).alias("alerts"))
+    return counts.select(DEVICE_ID, F.col("window.start").alias("window_start"), "alerts")
+
+
+def stale_devices(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Devices whose latest reading is more than ``hours`` older than the end
+    of the log, for follow-up with their wearers."""
+    last = _readings(spark, folder).groupBy(DEVICE_ID).agg(F.max("timestamp").alias("last_reading"))
+    end = on_topic(heartbeat_log(spark, folder)).agg(F.max("timestamp").alias("_end"))
+    age = micros_between(F.col("_end"), F.col("last_reading"))
+    return (
+        last.where(F.col(DEVICE_ID).isNotNull())
+        .crossJoin(F.broadcast(end))
+        .select(DEVICE_ID, "last_reading", age.alias("age_us"))
+        .where(F.col("age_us") > hours * 3_600_000_000)
+    )
+
+
+def alert_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each alert's reading to its arrival on the wearer's phone;
+    null for alerts that never arrived."""
+    alerts = _alerts_with_time(spark, folder).select("partition", "offset", DEVICE_ID, "timestamp")
+    attempts = read_table(spark, folder, "delivery_attempts").where(F.col("topic") == HEARTBEAT_TOPIC)
+    messages = attempts.select("partition", "offset", "message_id").where(F.col("message_id").isNotNull()).distinct()
+    receipts = read_table(spark, folder, "delivery_receipts").groupBy("message_id", F.col("token").alias(DEVICE_ID)).agg(
+        F.min("received_at").alias("received_at")
+    )
+    arrived = (
+        alerts.join(messages, ["partition", "offset"])
+        .join(receipts, ["message_id", DEVICE_ID])
+        .groupBy("partition", "offset")
+        .agg(F.min("received_at").alias("received_at"))
+    )
+    latency = micros_between(F.col("received_at"), F.col("timestamp"))
+    return alerts.join(arrived, ["partition", "offset"], "left").withColumn("latency_us", latency)

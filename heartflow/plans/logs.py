@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heartflow.functions.json import parse_object, utf8_text
+from heartflow.functions.json import only_object, parse_objects, utf8_text
 from heartflow.operators.parse import on_topic
 from heartflow.operators.records import distinct_records
 from heartflow.operators.sequence import max_before
@@ -120,7 +120,7 @@ def key_device_mismatch_counts(spark: SparkSession, folder: str) -> DataFrame:
     no device, matching, the constant key, or another device."""
     log = on_topic(heartbeat_log(spark, folder))
     text = utf8_text(F.col("value"))
-    device = parse_object(text, READING_SCHEMA)["DEVICE_ID"]
+    device = only_object(parse_objects(text, READING_SCHEMA))["DEVICE_ID"]
     r = distinct_records(log.select("partition", "offset", "key", device.alias("DEVICE_ID")))
     kind = (
         F.when(F.col("key").isNull(), "no_key")

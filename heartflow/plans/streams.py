@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from heartflow.operators.alerts import ALERT_COLUMNS
 from heartflow.plans.detection import detect_alerts
 from heartflow.plans.notification import validated_requests
-from heartflow.schema import DEVICE_MESSAGE_SCHEMA, LOG_SCHEMA
+from heartflow.schema import DEVICE_ID, DEVICE_MESSAGE_SCHEMA, HEARTBEAT_TOPIC, LOG_SCHEMA
 from heartflow.session import run_folder
 from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
-from heartflow.sinks.tables import SnapshotTable, merge_by_key
+from heartflow.sinks.tables import AppendOnceTable, SnapshotTable, merge_by_key
 from heartflow.sinks.transport import dry_run_factory
-from heartflow.sources.tables import DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
+from heartflow.sources.tables import DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
 from heartflow.streaming import jobs
 from heartflow.streaming.runner import run_to_end
 
@@ -38,7 +38,8 @@ def detect_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "detect_alerts_stream")
     q = jobs.detection_stream(spark, _log(spark, folder), f"{run}/out", f"{run}/checkpoint", dry_run_factory("alert_post"), once=True)
     run_to_end(q)
-    return spark.read.parquet(f"{run}/out/alerts").select(*ALERT_COLUMNS)
+    schema = detect_alerts(spark, folder).select(*ALERT_COLUMNS).schema
+    return AppendOnceTable(spark, f"{run}/out/alerts", jobs.POSITION_KEYS).read(schema)
 
 
 def monitor_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,30 +92,78 @@ def upsert_alerts_table(spark: SparkSession, folder: str, passes: int = 2) -> Da
     return table.read()
 
 
+def _sent(rows: DataFrame, run: str, key: str, payload: str, channel: str) -> DataFrame:
+    """Send each row once, write the outcomes and return the written table."""
+    write_outcomes(deliver(rows, key, payload, dry_run_factory(channel), channel), f"{run}/{channel}", 0)
+    return _without_batch(rows.sparkSession.read.parquet(f"{run}/{channel}"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _pushes(spark: SparkSession, folder: str) -> DataFrame:
+    valid = validated_requests(spark, folder).where(F.col("valid"))
+    return valid.select("request_id", push_payload(F.col("_fields")).alias("payload"))
+
+
 def post_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON request body posted for each detected alert, with its
-    alert_id alongside (not inside) for the receiver to drop repeats."""
-    return detect_alerts(spark, folder).select("partition", "offset", "alert_id", alert_request_body().alias("body"))
+    """Post each detected alert once and record the outcomes; returns the
+    request bodies, with the alert_id that goes alongside (not inside) for the
+    receiver to drop repeats."""
+    run = run_folder(spark, "post_alerts")
+    bodies = detect_alerts(spark, folder).select("partition", "offset", "alert_id", alert_request_body().alias("body"))
+    posts = _written(bodies, f"{run}/requests")
+    _sent(posts, run, "alert_id", "body", "alert_post")
+    return posts
+
+
+def retry_undelivered_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Post again every alert that no earlier attempt delivered, and record the
+    outcomes; returns the alerts that were due, with their failed attempts."""
+    run = run_folder(spark, "retry_alerts")
+    attempts = (
+        read_table(spark, folder, "delivery_attempts")
+        .where(F.col("topic") == HEARTBEAT_TOPIC)
+        .groupBy("partition", "offset")
+        .agg(
+            F.count("message_id").alias("delivered"),
+            F.count(F.lit(1)).alias("failed_attempts"),
+            F.max(F.struct("attempted_at", "attempt_id", "error")).alias("last"),
+        )
+    )
+    due = (
+        detect_alerts(spark, folder)
+        .join(attempts, ["partition", "offset"], "left")
+        .where(F.coalesce("delivered", F.lit(0)) == 0)
+        .select(
+            "partition",
+            "offset",
+            "alert_id",
+            DEVICE_ID,
+            F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"),
+            F.col("last.attempted_at").alias("last_attempt_at"),
+            F.col("last.error").alias("last_error"),
+            alert_request_body().alias("body"),
+        )
+    )
+    due = _written(due, f"{run}/due")
+    _sent(due, run, "alert_id", "body", "alert_post")
+    return due.drop("body")
 
 
 def delivery_log(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every alert post and push send of one batch run, through
     dry-run transports: message id on success, error on failure."""
     run = run_folder(spark, "delivery_log")
-    posts = post_alerts(spark, folder)
-    sent_alerts = deliver(posts, "alert_id", "body", dry_run_factory("alert_post"), "alert_post")
-    valid = validated_requests(spark, folder).where(F.col("valid"))
-    pushes = valid.select("request_id", push_payload(F.col("_fields")).alias("payload"))
-    sent_pushes = deliver(pushes, "request_id", "payload", dry_run_factory("push"), "push")
-    write_outcomes(sent_alerts.unionByName(sent_pushes).withColumn("batch_id", F.lit(0)), f"{run}/delivery", 0)
-    return spark.read.parquet(f"{run}/delivery")
+    bodies = detect_alerts(spark, folder).select("alert_id", alert_request_body().alias("body"))
+    posts = _sent(bodies, run, "alert_id", "body", "alert_post")
+    return posts.unionByName(_sent(_pushes(spark, folder), run, "request_id", "payload", "push")).withColumn("batch_id", F.lit(0))
 
 
 def send_push_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """Send the push message of every valid alert request to its token
-    (dry-run transport) and collect the provider's message id."""
-    valid = validated_requests(spark, folder).where(F.col("valid"))
-    pushes = valid.select("request_id", push_payload(F.col("_fields")).alias("payload"))
-    sent = deliver(pushes, "request_id", "payload", dry_run_factory("push"), "push")
+    """Send the push message of every valid alert request to its token once
+    (dry-run transport) and return the recorded outcomes."""
+    sent = _sent(_pushes(spark, folder), run_folder(spark, "push"), "request_id", "payload", "push")
     return sent.select(F.col("id").cast("bigint").alias("request_id"), "status", "message_id", "error")
-

@@ -20,7 +20,7 @@ from heartflow.operators.training import (
     fit_classifier,
     fit_encoders as learn_encoders,
     holdout_split,
-    vocabulary_of,
+    learned,
 )
 from heartflow.plans.detection import detect, heartbeat_log, model_inputs, scored_columns
 from heartflow.operators.alerts import ALERT_COLUMNS, alert_payload
@@ -82,7 +82,7 @@ def train_model(spark: SparkSession, folder: str) -> tuple[HeartModel, DataFrame
     """Learn encoders on the whole training table and the classifier on the
     training rows; return the model and the encoded-ready holdout rows."""
     labeled = labeled_readings(spark, folder)
-    vocabulary = vocabulary_of(learn_encoders(labeled))
+    vocabulary = learned(learn_encoders(labeled))
     train, holdout = holdout_split(complete_labelled(labeled))
     return fit_classifier(train, vocabulary), holdout
 
@@ -103,7 +103,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     them once in a fresh session, and score the holdout with the copy."""
     model, _ = train_model(spark, folder)
     path = run_folder(spark, "models")
-    model.save(spark, path)
+    model.save(path)
     fresh = spark.newSession()
     loaded = HeartModel.load(fresh, path)
     _, holdout = holdout_split(complete_labelled(labeled_readings(fresh, folder)))
@@ -118,7 +118,7 @@ def train_logistic_coefficients(spark: SparkSession, folder: str, l2: float = 0.
     one aggregate; MLlib's objective carries regParam/2 * |w|^2, so
     regParam = 2 * l2."""
     labeled = labeled_readings(spark, folder)
-    vocabulary = vocabulary_of(learn_encoders(labeled))
+    vocabulary = learned(learn_encoders(labeled))
     train, _ = holdout_split(complete_labelled(labeled))
     enc = encode_features(train, vocabulary)
     stats = enc.agg(

@@ -51,7 +51,7 @@ def deliver(df: DataFrame, id_col: str, payload_col: str, make_transport: Callab
                     mid = transport.send(payload, key)
                     rows.append((key, channel, "sent", str(mid), None))
                 except Exception as e:
-                    rows.append((key, channel, "failed", None, f"{type(e).__name__}: {e}"[:500]))
+                    rows.append((key, channel, "failed", None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["id", "channel", "status", "message_id", "error"])
 
     staged = df.select(F.col(id_col).cast("string").alias("id"), F.col(payload_col).alias("payload"))

@@ -19,10 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# Largest number of log partitions for which a batch's offset ranges are
-# pushed into the scan of the existing table.
-MAX_RANGE_FILTERS = 1024
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,30 +48,25 @@ class AppendOnceTable:
         self.keys = list(keys)
         self.partition_by = list(partition_by)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The table, empty if nothing was written yet.  The schema is given,
+        since a first write that died leaves a folder without one."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _existing_keys(self, batch: DataFrame) -> DataFrame:
-        existing = self.read().select(*self.keys)
+        existing = self.read(batch.schema).select(*self.keys)
         if self.keys == ["partition", "offset"]:
-            # Narrow the scan to the batch's offset range per log partition;
-            # min/max statistics then skip files outside it.
-            ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-            if 0 < len(ranges) <= MAX_RANGE_FILTERS:
-                cond = None
-                for r in ranges:
-                    c = (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
-                    cond = c if cond is None else cond | c
-                existing = existing.where(cond)
+            # Min/max statistics skip files outside the batch's range of offsets.
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            existing = existing.where(F.col("offset").between(low, high))
         return existing
 
     def insert_new(self, batch: DataFrame) -> DataFrame:
         """Append the batch's rows with new keys; returns them (lazily)."""
         rows = batch.distinct()
-        if self.exists():
+        if path_exists(self.spark, self.path):
             rows = rows.join(self._existing_keys(rows), on=self.keys, how="left_anti")
         writer = rows.write.mode("append")
         if self.partition_by:

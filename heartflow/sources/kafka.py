@@ -22,13 +22,14 @@ def read_topic(
 ) -> DataFrame:
     """Stream one topic from ``starting`` offsets.  ``max_offsets_per_trigger``
     bounds a micro-batch so a backlog is read in slices; ``min_partitions``
-    splits busy Kafka partitions over more tasks."""
+    splits busy Kafka partitions over more tasks.  If records expired before
+    they were read, the query fails instead of skipping them."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
@@ -48,8 +49,3 @@ def write_topic(records: DataFrame, servers: str, topic: str | None = None) -> N
     if topic:
         writer = writer.option("topic", topic)
     writer.save()
-
-
-def as_records(df: DataFrame, key: str, value: str) -> DataFrame:
-    """``key`` and ``value`` columns in the shape the Kafka sink takes."""
-    return df.select(F.col(key).alias("key"), F.col(value).alias("value"))

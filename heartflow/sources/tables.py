@@ -30,7 +30,9 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of a table's files: each new file is picked up once,
     and progress is kept in the query's checkpoint."""
-    reader = spark.readStream.schema(schema)
+    # Files count as new whatever their age: the source would otherwise skip
+    # those a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)

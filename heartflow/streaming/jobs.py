@@ -6,7 +6,7 @@ micro-batch replayed after a failure or restart leaves the same tables.
 
 Run an application with, for example::
 
-    spark-submit -m heartflow.streaming.jobs detect --source IN --sink OUT --checkpoint CP
+    spark-submit run_stream.py detect --source IN --sink OUT --checkpoint CP
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from heartflow.operators.alerts import ALERT_COLUMNS, alert_payload
 from heartflow.operators.parse import parse_readings
 from heartflow.operators.records import alert_id
 from heartflow.operators.score import FIXED_RULE
+from heartflow.operators.training import HeartModel
 from heartflow.plans.detection import POSITION, classify, monitor_frame, score_classified
 from heartflow.plans.fleet import ORDER, latest_by
 from heartflow.plans.relay import quarantined, relay_records
@@ -47,10 +48,11 @@ from heartflow.streaming.runner import app_arguments, run_to_end, start
 POSITION_KEYS = ["partition", "offset"]
 
 
-def log_stream(spark: SparkSession, source: str, max_files: int | None = None, kafka_servers: str | None = None) -> DataFrame:
-    """The heartbeat log as a stream: a Kafka topic or the log table's files."""
+def log_stream(spark: SparkSession, source: str, max_files: int | None = None, kafka_servers: str | None = None, **kafka_options) -> DataFrame:
+    """The heartbeat log as a stream: a Kafka topic (with the options of
+    :func:`read_topic`) or the log table's files."""
     if kafka_servers:
-        return read_topic(spark, kafka_servers, "heartbeat")
+        return read_topic(spark, kafka_servers, "heartbeat", **kafka_options)
     return stream_table(spark, source, HEARTBEAT_LOG, LOG_SCHEMA, max_files)
 
 
@@ -80,9 +82,8 @@ class DetectionBatch:
         self.vocabulary = vocabulary
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
+        # Kept before anything reads it, so that the metrics count it once.
         batch = batch.persist()
         try:
             rejected = batch.where(F.col("reason").isNotNull()).select(*POSITION, "reason")
@@ -116,33 +117,28 @@ def detection_stream(
 
 
 class PrintBatch:
-    """Console output of a micro-batch: its count and rows; with
-    ``record`` set, the printed rows are also kept per batch."""
+    """Prints every row of a micro-batch as a JSON line; with ``record`` set,
+    the printed rows are also kept per batch.  Rows come to the console one
+    partition at a time."""
 
-    def __init__(self, rows: int = 20, record: str | None = None):
-        self.rows = rows
+    def __init__(self, record: str | None = None):
         self.record = record
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            print(f"batch {batch_id}: {batch.count()} rows")
-            batch.show(self.rows, truncate=False)
+            for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+                print(row[0])
             if self.record:
                 batch.write.mode("overwrite").parquet(f"{self.record.rstrip('/')}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
 
-def monitor_stream(log: DataFrame, checkpoint: str, record: str | None = None, rows: int = 20, once: bool = False) -> StreamingQuery:
+def monitor_stream(log: DataFrame, checkpoint: str, record: str | None = None, once: bool = False) -> StreamingQuery:
     """Print parsed records with the monitor schema; never stops on a bad
-    value.  Uses the console sink, or a recording printer when ``record``
-    is given."""
-    view = monitor_frame(log)
-    if record:
-        writer = view.writeStream.outputMode("append").foreachBatch(PrintBatch(rows, record))
-    else:
-        writer = view.writeStream.outputMode("append").format("console").option("numRows", rows).option("truncate", "false")
+    value."""
+    writer = monitor_frame(log).writeStream.outputMode("append").foreachBatch(PrintBatch(record))
     return start(writer, checkpoint, trigger=None, once=once, name="monitor_readings")
 
 
@@ -255,15 +251,13 @@ class AlertMinutesBatch:
         self.sink = sink.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         batch = batch.withColumn("day", utc_date(F.col("timestamp"))).persist()
         try:
             table = AppendOnceTable(spark, f"{self.sink}/alerts", POSITION_KEYS, partition_by=["day"])
             table.insert_new(batch)
             days = [r["day"] for r in batch.select("day").distinct().collect()]
-            alerts = table.read().where(F.col("day").isin(days))
+            alerts = table.read(batch.schema).where(F.col("day").isin(days))
             counts = alerts.groupBy(utc_minute(F.col("timestamp")).alias("minute")).agg(
                 F.count(F.lit(1)).alias("alerts"), F.count_distinct(DEVICE_ID).alias("devices")
             )
@@ -283,21 +277,28 @@ def alert_counts_stream(log: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``jobs.py <detect|monitor|relay> --source ... --sink ... --checkpoint ...``"""
+    """``run_stream.py <detect|monitor|relay> --source ... --sink ... --checkpoint ...``"""
     from heartflow.session import build_session
 
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv:
-        raise SystemExit("usage: jobs.py <detect|monitor|relay> [options]")
+        raise SystemExit("usage: run_stream.py <detect|monitor|relay> [options]")
     job, rest = argv[0], argv[1:]
     args = app_arguments(f"heartflow {job} stream", rest, trigger=None if job == "monitor" else "1 second")
     spark = build_session(f"heartflow-{job}", args.master)
+    kafka = {
+        "group_id": args.kafka_group_id,
+        "max_offsets_per_trigger": args.max_offsets_per_trigger,
+        "min_partitions": args.min_partitions,
+    }
     if job == "detect":
-        log = log_stream(spark, args.source, args.max_files_per_trigger, args.kafka_servers)
+        log = log_stream(spark, args.source, args.max_files_per_trigger, args.kafka_servers, **kafka)
+        model = HeartModel.load(spark, args.model) if args.model else FIXED_RULE
+        vocabulary = model.vocabulary if args.model else FIXED_VOCABULARY
         transport = http_factory(args.endpoint, args.timeout) if args.endpoint else dry_run_factory("alert_post")
-        q = detection_stream(spark, log, args.sink, args.checkpoint, transport, trigger=args.trigger, once=args.once)
+        q = detection_stream(spark, log, args.sink, args.checkpoint, transport, model, vocabulary, args.trigger, args.once)
     elif job == "monitor":
-        log = log_stream(spark, args.source, args.max_files_per_trigger, args.kafka_servers)
+        log = log_stream(spark, args.source, args.max_files_per_trigger, args.kafka_servers, **kafka)
         q = monitor_stream(log, args.checkpoint, once=args.once)
     elif job == "relay":
         messages = stream_table(spark, args.source, DEVICE_MESSAGES, DEVICE_MESSAGE_SCHEMA, args.max_files_per_trigger)
@@ -305,7 +306,3 @@ def main(argv: list[str] | None = None) -> None:
     else:
         raise SystemExit(f"unknown job {job!r}")
     run_to_end(q)
-
-
-if __name__ == "__main__":
-    main()

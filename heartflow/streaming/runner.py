@@ -50,6 +50,10 @@ def app_arguments(description: str, argv: Sequence[str] | None = None, trigger:
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--kafka-servers", default=None, help="read or write Kafka instead of files")
+    p.add_argument("--kafka-group-id", default=None)
+    p.add_argument("--max-offsets-per-trigger", type=int, default=100_000, help="Kafka records per micro-batch")
+    p.add_argument("--min-partitions", type=int, default=None, help="tasks that read a Kafka topic at least")
+    p.add_argument("--model", default=None, help="folder of a saved model; the fixed rule if not given")
     p.add_argument("--endpoint", default=None, help="notification endpoint for alert posts")
     p.add_argument("--timeout", type=float, default=5.0, help="seconds per alert post")
     p.add_argument("--master", default=None)

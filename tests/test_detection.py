@@ -91,8 +91,5 @@ def test_monitor_keeps_every_landed_row(spark):
 
 def test_json_is_parsed_once(spark):
     plan = detection.detect_alerts(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    # One typed parse per row; the untyped parse sits in the branch that
-    # only runs for text that failed the typed one with every field empty.
-    assert plan.count("from_json(StructField(Age") == 1
-    assert plan.count("from_json(MapType") == 1
+    assert plan.count("from_json(") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
