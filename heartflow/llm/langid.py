@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heartflow.llm.tables import bounded_sample
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
@@ -179,15 +180,11 @@ class Labeller:
         return [(self.model.languages[b], float(t[b] / n)) if n else (UNDETERMINED, 0.0) for b, t, n in zip(best, totals, sums, strict=True)]
 
 
-def fit(texts: DataFrame, text: Column, label: Column, order: Column) -> Model:
-    """A model of labelled texts; ``order`` decides which ones are the sample."""
-    sample = (
-        texts.filter(text.isNotNull() & label.isNotNull())
-        .select(F.substring(text, 1, EXCERPT).alias("text"), label.alias("label"), order.alias("order"))
-        .orderBy("order", "text")
-        .limit(SAMPLE)
-        .toPandas()
-    )
+def fit(texts: DataFrame, text: Column, label: Column, key: Column) -> Model:
+    """A model of labelled texts; a hash of ``key`` decides on the sample."""
+    known = texts.filter(text.isNotNull() & label.isNotNull())
+    known = known.select(F.substring(text, 1, EXCERPT).alias("text"), label.alias("label"), key.alias("key"))
+    sample = bounded_sample(known, SAMPLE, "key", "text").toPandas()
     return train(sample["text"].tolist(), sample["label"].tolist())
 
 
@@ -215,7 +212,7 @@ def held_out(key: Column) -> Column:
 
 def language_model(docs: DataFrame) -> Model:
     key = F.col("doc_id")
-    return fit(docs.filter(~held_out(key)), F.col("text"), F.col("lang"), F.xxhash64(key))
+    return fit(docs.filter(~held_out(key)), F.col("text"), F.col("lang"), key)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

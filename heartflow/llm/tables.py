@@ -24,6 +24,14 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``key``.  A threshold on the
+    hash keeps tasks from each sending ``size`` candidates to Spark's driver."""
+    share = min(1.0, 2 * size / max(1, rows.count()))
+    draw = F.xxhash64(*key)
+    return rows.filter(draw <= round(share * (2**64 - 1)) - 2**63).orderBy(draw).limit(size)
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heartflow.llm.components import components
-from heartflow.llm.tables import group_edges, saved, whole_groups
+from heartflow.llm.tables import bounded_sample, group_edges, saved, whole_groups
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
@@ -140,7 +140,7 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
     nodes = keyed.filter("node is not null").groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("least")
     )
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()["vector"]
+    sample = bounded_sample(nodes.select("node", "vector"), SAMPLE, "node").toPandas()["vector"]
     turns = {n: rotations(unit(same)) for n, same in sample.groupby(sample.map(len))}
 
     schema = T.StructType([*nodes.drop("least").schema, T.StructField("code", T.ArrayType(T.LongType()))])
