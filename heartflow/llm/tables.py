@@ -29,7 +29,8 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     hash keeps tasks from each sending ``size`` candidates to Spark's driver."""
     share = min(1.0, 2 * size / max(1, rows.count()))
     draw = F.xxhash64(*key)
-    return rows.filter(draw <= round(share * (2**64 - 1)) - 2**63).orderBy(draw).limit(size)
+    highest = min(2**63 - 1, int(share * 2**64) - 2**63)
+    return rows.filter(draw <= highest).orderBy(draw).limit(size)
 
 
 def word_count(text: Column) -> Column:
