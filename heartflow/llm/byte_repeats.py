@@ -70,7 +70,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc_i
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and the
     ``kept`` bytes of every text."""
 
-    def cleaned(text: bytes, marks: list | None) -> tuple:
+    def cleaned(text: bytes, marks: np.ndarray | None) -> tuple:
         gone = marked(len(text), marks)
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         runs = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)

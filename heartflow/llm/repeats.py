@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,9 +41,12 @@ from heartflow.session import ship_package
 GROUP = 256
 # Window starts hashed at a time.
 PIECE = 1 << 20
+# Bytes of short texts that are scanned together.
+TOGETHER = 1 << 17
 
 STRETCH_KEY = ["anchor", "form", "before", "windows"]
-SPANS = "array<struct<start:int,end:int>>"
+# The start and end of each span, one after the other.
+SPANS = "array<int>"
 CELLS = "array<struct<cell:int,core:long,form:long,first:int,hashes:array<long>>>"
 PLACED = "row_a long, row_b int, at int, anchor long, form long, before int, windows int"
 
@@ -76,10 +80,19 @@ class Kind:
     def values(self, symbols: np.ndarray) -> np.ndarray:
         return symbols if self.words else LETTERS[symbols]
 
+    def together(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of several texts, and which text each belongs to."""
+        sizes = np.array([len(t) for t in texts])
+        if not self.words:
+            return np.frombuffer(b"".join(texts), dtype=np.uint8), np.repeat(np.arange(len(texts)), sizes)
+        data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
+        starts, ends = word_bounds(data)
+        return word_hashes(data, starts, ends), np.searchsorted(np.cumsum(sizes + 1), starts, side="right")
 
-def stretches(symbols: np.ndarray, kind: Kind) -> tuple[np.ndarray, ...]:
-    """Of one text: start, anchor, form, symbols before the anchor and number
-    of windows of each stretch."""
+
+def stretches(symbols: np.ndarray, owner: np.ndarray, kind: Kind) -> tuple[np.ndarray, ...]:
+    """Start, anchor, form, symbols before the anchor and number of windows of
+    each stretch; a window lies within one text."""
     found = []
     for first in range(0, len(symbols) - kind.window + 1, PIECE):
         values = kind.values(symbols[first : first + PIECE + kind.window - 1])
@@ -93,8 +106,13 @@ def stretches(symbols: np.ndarray, kind: Kind) -> tuple[np.ndarray, ...]:
             step *= 2
         low = np.minimum(low[: len(low) - (inner - step)], low[inner - step :])
         place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        end = np.r_[start[1:], len(place)] + kind.window - 1
+        text = owner[first : first + len(place) + kind.window - 1]
+        whole = text[: len(place)] == text[kind.window - 1 :]
+        edge = np.ones(len(place) + 1, dtype=bool)
+        edge[1:-1] = (place[1:] != place[:-1]) | (whole[1:] != whole[:-1])
+        edges = np.flatnonzero(edge)
+        inside = whole[edges[:-1]]
+        start, end = edges[:-1][inside], edges[1:][inside] + kind.window - 1
         form = runs.at(start, end) ^ (Runs(values, BASES[1]).at(start, end) << np.uint64(1))
         found.append((start + first, anchors[place[start]], form, place[start] - start, end - start - kind.window + 1))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
@@ -103,12 +121,15 @@ def stretches(symbols: np.ndarray, kind: Kind) -> tuple[np.ndarray, ...]:
 def scan(kind: Kind) -> Callable:
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            texts = batch["text"].tolist()
             rows, parts = [], []
-            for i, text in enumerate(batch["text"]):
-                symbols = kind.symbols(text)
+            for a, b in pairwise(group_edges(np.cumsum([len(t) for t in texts]) // TOGETHER).tolist()):
+                symbols, owner = kind.together(texts[a:b])
                 if len(symbols) >= kind.window:
-                    parts.append(stretches(symbols, kind))
-                    rows.append(np.full(len(parts[-1][0]), i))
+                    at, *rest = stretches(symbols, owner, kind)
+                    row = owner[at]
+                    parts.append((at - np.searchsorted(owner, row), *rest))
+                    rows.append(row + a)
             if parts:
                 at, anchor, form, before, windows = map(np.concatenate, zip(*parts, strict=True))
                 row = np.concatenate(rows)
@@ -152,10 +173,21 @@ def cut(kind: Kind) -> Callable:
     return cuts
 
 
+def merged(spans: list[tuple[int, int]]) -> list[int]:
+    """What the spans cover, as starts and ends."""
+    out: list[int] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]:
+            out[-1] = max(out[-1], end)
+        else:
+            out += start, end
+    return out
+
+
 def compare(kind: Kind, finder: Finder) -> Callable:
     """Repeated spans of the stretches of each anchor; expects them sorted by anchor."""
 
-    def spans_of(group: pd.DataFrame) -> list[list[tuple[int, int]]]:
+    def spans_of(group: pd.DataFrame) -> list[list[int]]:
         width, texts = kind.width, group["symbols"].tolist()
         middles = [b * width for b in group["before"]]
         lefts = [np.frombuffer(t[:m], dtype=f"V{width}")[::-1].tobytes() for t, m in zip(texts, middles, strict=True)]
@@ -165,14 +197,14 @@ def compare(kind: Kind, finder: Finder) -> Callable:
             for i in members:
                 before = middles[i] // width
                 spans[i].append((before - left, before + right))
-        return spans
+        return [merged(x) for x in spans]
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "anchor"):
             edges, spans = group_edges(rows["anchor"].to_numpy()).tolist(), []
-            for a, b in zip(edges, edges[1:], strict=False):
+            for a, b in pairwise(edges):
                 spans += spans_of(rows.iloc[a:b])
-            yield rows[STRETCH_KEY].assign(spans=[[{"start": s, "end": e} for s, e in x] for x in spans])
+            yield rows[STRETCH_KEY].assign(spans=spans)
 
     return compared
 
@@ -198,24 +230,25 @@ def repeated_in_cells(crowded: DataFrame, kind: Kind) -> DataFrame:
         .select(*STRETCH_KEY, *form[1:], "first")
         .join(wholly.unionByName(partly), form)
         .groupBy(*STRETCH_KEY)
-        .agg(F.flatten(F.collect_list(F.transform("nths", lambda nth: spanned(F.col("first") + nth, kind)))).alias("spans"))
+        .agg(F.flatten(F.collect_list(F.flatten(F.transform("nths", lambda nth: span(F.col("first") + nth, kind))))).alias("spans"))
     )
 
 
-def spanned(start: Column, kind: Kind) -> Column:
-    return F.struct(start.cast("int").alias("start"), (start + kind.window).cast("int").alias("end"))
+def span(start: Column, kind: Kind) -> Column:
+    return F.array(start.cast("int"), (start + kind.window).cast("int"))
 
 
 def repeated_spans(docs: DataFrame, text: Column, id_col: str, text_col: str, kind: Kind, finder: Finder) -> DataFrame:
     """``row_a``, ``row_b`` (see ``row_keys``) and ``marks`` of every row with
-    repeated windows: where a stretch starts and its repeated spans, in symbols.
+    repeated windows: starts and ends of its repeated spans, in symbols.
 
     Totals by anchor are written before they are joined, so that Spark can
     split the rows of a frequent anchor among tasks.
     """
     keys = row_keys(id_col, text_col)
-    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") + kind.window - 1).alias("end")))
-    placed = docs.filter(F.col(text_col).isNotNull()).select(*keys, text.alias("text")).mapInPandas(scan(kind), PLACED)
+    whole = F.array(F.lit(0), F.col("windows") + kind.window - 1)
+    texts = docs.filter(F.col(text_col).isNotNull()).select(*keys, text.alias("text"))
+    placed = saved(texts.mapInPandas(scan(kind), PLACED), "stretches")
     met = saved(placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     shared = saved(placed.join(met, "anchor", "left_semi"), "shared_anchors")
 
@@ -251,7 +284,7 @@ def repeated_spans(docs: DataFrame, text: Column, id_col: str, text_col: str, ki
     return (
         shared.join(wholly.unionByName(compared).unionByName(counted), STRETCH_KEY)
         .groupBy("row_a", "row_b")
-        .agg(F.collect_set(F.struct("at", "spans")).alias("marks"))
+        .agg(F.flatten(F.collect_set(F.transform("spans", lambda edge: edge + F.col("at")))).alias("marks"))
     )
 
 
@@ -267,13 +300,11 @@ def packed_texts(docs: DataFrame, text: Column, id_col: str, text_col: str) -> D
     return source.mapInPandas(packed, source.drop("text").schema.add("packed", "binary"))
 
 
-def marked(size: int, marks: list | None) -> np.ndarray:
+def marked(size: int, marks: np.ndarray | None) -> np.ndarray:
     """Which of a text's symbols the marks cover."""
-    steps = np.zeros(size + 1, dtype=np.int32)
-    for mark in [] if marks is None else marks:
-        for span in mark["spans"]:
-            steps[mark["at"] + span["start"]] += 1
-            steps[mark["at"] + span["end"]] -= 1
+    if marks is None:
+        return np.zeros(size, dtype=bool)
+    steps = np.bincount(marks[::2], minlength=size + 1) - np.bincount(marks[1::2], minlength=size + 1)
     return np.cumsum(steps[:-1]) > 0
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = 35, id_col: str = "doc_
     """``key``, ``n_words``, ``n_removed`` and the ``kept`` words of every text,
     joined by single spaces, as UTF-8."""
 
-    def cleaned(text: bytes, marks: list | None) -> tuple:
+    def cleaned(text: bytes, marks: np.ndarray | None) -> tuple:
         tokens = text.split()
         gone = marked(len(tokens), marks)
         kept = tokens if not gone.any() else [t for t, g in zip(tokens, gone.tolist(), strict=True) if not g]
