@@ -7,7 +7,7 @@ large share of the readings is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heartflow.functions.text import labelled, positional_text
@@ -362,3 +362,31 @@ def alert_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
     latency = micros_between(F.col("received_at"), F.col("timestamp"))
     return alerts.join(arrived, ["partition", "offset"], "left").withColumn("latency_us", latency)
+
+
+def device_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each scored reading's MaxHR is from the mean of the same
+    device's previous 24 hours.
+
+    Rows are windowed per device and UTC day, and each row also serves as
+    history in the next day's window, so a busy device is spread over its days.
+    A day's history is the difference of two running sums, which costs the same
+    however many readings the 24 hours hold."""
+    length = 24 * 3_600_000_000
+    day = F.floor(F.col("_us") / length)
+    readings = _scored(spark, folder).select("partition", "offset", DEVICE_ID, "timestamp", "MaxHR", F.unix_micros("timestamp").alias("_us"))
+    rows = readings.select("*", F.posexplode(F.array(day, day + 1)).alias("_later", "_day"))
+    by_time = Window.partitionBy(DEVICE_ID, "_day").orderBy("_us")
+    before = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    expired = by_time.rangeBetween(Window.unboundedPreceding, -length - 1)
+
+    def within(value: Column) -> Column:
+        return F.coalesce(value.over(before), F.lit(0)) - F.coalesce(value.over(expired), F.lit(0))
+
+    return (
+        rows.withColumn("baseline_readings", within(F.count("MaxHR")))
+        .withColumn("baseline_max_hr", F.try_divide(within(F.sum("MaxHR")), "baseline_readings"))
+        .where(F.col("_later") == 0)
+        .withColumn("deviation", F.col("MaxHR") - F.col("baseline_max_hr"))
+        .drop("_us", "_later", "_day")
+    )

@@ -8,18 +8,24 @@ continuously with :mod:`heartflow.streaming.jobs`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartflow.operators.alerts import ALERT_COLUMNS
+from heartflow.operators.encode import Vocabulary
+from heartflow.operators.score import FIXED_RULE, PythonModel
+from heartflow.operators.training import HeartModel
 from heartflow.plans.detection import detect_alerts
 from heartflow.plans.notification import validated_requests
-from heartflow.schema import DEVICE_ID, DEVICE_MESSAGE_SCHEMA, HEARTBEAT_TOPIC, LOG_SCHEMA
+from heartflow.plans.training import fixed_rule_predictor, train_model
+from heartflow.schema import ALERT_REQUEST_SCHEMA, DEVICE_ID, DEVICE_MESSAGE_SCHEMA, FIXED_VOCABULARY, HEARTBEAT_TOPIC, LOG_SCHEMA
 from heartflow.session import run_folder
-from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
+from heartflow.sinks.delivery import OUTCOME_SCHEMA, alert_request_body, deliver, push_payload, write_outcomes
 from heartflow.sinks.tables import AppendOnceTable, SnapshotTable, merge_by_key
-from heartflow.sinks.transport import dry_run_factory
-from heartflow.sources.tables import DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
+from heartflow.sinks.transport import DryRunPushes, dry_run_factory
+from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
 from heartflow.streaming import jobs
 from heartflow.streaming.runner import run_to_end
 
@@ -32,16 +38,56 @@ def _without_batch(df: DataFrame) -> DataFrame:
     return df.drop("batch_id")
 
 
-def detect_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The detection stream over the log; returns its alerts table.  Alerts
-    are posted through a dry-run transport (no endpoint is contacted)."""
+def _detected(spark: SparkSession, folder: str, model=FIXED_RULE, vocabulary: Vocabulary = FIXED_VOCABULARY) -> DataFrame:
+    """The alerts table of a detection stream over the log.  Alerts are posted
+    through a dry-run transport (no endpoint is contacted)."""
     run = run_folder(spark, "detect_alerts_stream")
-    q = jobs.detection_stream(spark, _log(spark, folder), f"{run}/out", f"{run}/checkpoint", dry_run_factory("alert_post"), once=True)
-    run_to_end(q)
+    post = dry_run_factory("alert_post")
+    run_to_end(jobs.detection_stream(spark, _log(spark, folder), f"{run}/out", f"{run}/checkpoint", post, model, vocabulary, once=True))
     schema = detect_alerts(spark, folder).select(*ALERT_COLUMNS).schema
     return AppendOnceTable(spark, f"{run}/out/alerts", jobs.POSITION_KEYS).read(schema)
 
 
+def detect_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the detection stream with the fixed rule."""
+    return _detected(spark, folder)
+
+
+def detect_alerts_python_model_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the detection stream scored by a user's Python object, built
+    once per Python worker (here one that computes the fixed rule)."""
+    return _detected(spark, folder, PythonModel(fixed_rule_predictor))
+
+
+def detect_alerts_saved_model_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the detection stream with a classifier and encoders that were
+    trained and saved before, and loaded once, before the stream starts."""
+    path = run_folder(spark, "models")
+    train_model(spark, folder)[0].save(path)
+    model = HeartModel.load(spark, path)
+    return _detected(spark, folder, model, model.vocabulary)
+
+
+def notify_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The notification stream over the alert requests; returns what became of
+    each: rejected (with its failing fields), failed, or sent."""
+    run = run_folder(spark, "notify_stream")
+    requests = stream_table(spark, folder, ALERT_REQUESTS, ALERT_REQUEST_SCHEMA)
+    run_to_end(jobs.notify_stream(requests, f"{run}/out", f"{run}/checkpoint", partial(DryRunPushes, "push"), once=True))
+    rejected = AppendOnceTable(spark, f"{run}/out/quarantine", ["request_id"]).read(jobs.REJECTED_REQUEST)
+    handled = AppendOnceTable(spark, f"{run}/out/delivery", ["id"]).read(OUTCOME_SCHEMA)
+    return rejected.select(
+        "request_id", F.lit("rejected").alias("outcome"), "bad_fields", F.lit(None).cast("string").alias("message_id")
+    ).unionByName(
+        handled.select(
+            F.col("id").cast("bigint").alias("request_id"),
+            F.col("status").alias("outcome"),
+            F.array().cast("array<string>").alias("bad_fields"),
+            "message_id",
+        )
+    )
+
+
 def monitor_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor stream; returns every row it printed."""
     run = run_folder(spark, "monitor_readings_stream")

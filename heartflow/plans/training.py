@@ -4,10 +4,12 @@ and scoring with learned or user-supplied models."""
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heartflow.operators.clean import classify_readings
+from heartflow.operators.clean import classify_readings, non_finite
+from heartflow.operators.encode import rewrite_aliases
+from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import distinct_records
 from heartflow.operators.score import FIXED_RULE, LinearRule, score_external
 from heartflow.operators.training import (
@@ -24,7 +26,7 @@ from heartflow.operators.training import (
 )
 from heartflow.plans.detection import detect, heartbeat_log, model_inputs, scored_columns
 from heartflow.operators.alerts import ALERT_COLUMNS, alert_payload
-from heartflow.schema import FEATURES
+from heartflow.schema import ECG_ALIASES, FEATURES, NUMERIC
 from heartflow.session import run_folder
 from heartflow.sources.tables import LABELED_READINGS, read_table
 
@@ -169,3 +171,53 @@ def score_external_predictor(spark: SparkSession, folder: str) -> DataFrame:
     Arrow batches (here the fixed rule, so results can be checked)."""
     scored = distinct_records(detect(heartbeat_log(spark, folder)).select(*scored_columns()))
     return score_external(scored, fixed_rule_predictor)
+
+
+def feature_values(readings: DataFrame, live: bool) -> DataFrame:
+    """How often each feature has each value: numbers and texts in a column of
+    their own, counted as live or training values."""
+    present = F.when(~F.isnan("Oldpeak") & ~non_finite(), F.col("Oldpeak"))
+    rows = readings.withColumn("RestingECG", rewrite_aliases(F.col("RestingECG"), ECG_ALIASES)).withColumn("Oldpeak", present)
+    number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    pairs = [
+        F.struct(
+            F.lit(f).alias("feature"),
+            (text if f in NUMERIC else F.col(f)).alias("text"),
+            (F.col(f).cast("double") if f in NUMERIC else number).alias("number"),
+        )
+        for f in FEATURES
+    ]
+    counts = rows.select(F.inline(F.array(*pairs))).where("text is not null or number is not null").groupBy("feature", "text", "number").count()
+    n = F.col("count")
+    return counts.select("feature", "text", "number", (n if live else F.lit(0)).alias("live"), (F.lit(0) if live else n).alias("training"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far live readings have moved from the training set, per feature, from
+    0 to 1: for numbers the greatest distance between the two cumulative
+    distributions, for texts half the summed difference of the values' shares.
+
+    Values are counted before anything is ordered, so only distinct values of a
+    feature meet in a task."""
+    log = distinct_records(parse_log(heartbeat_log(spark, folder)).select("partition", "offset", *FEATURES))
+    nothing = spark.range(1).select(F.explode(F.array(*map(F.lit, FEATURES))).alias("feature")).selectExpr(
+        "feature", "string(null) text", "double(null) number", "0L live", "0L training"
+    )
+    values = feature_values(log, True).unionByName(feature_values(labeled_readings(spark, folder), False)).unionByName(nothing)
+    whole = Window.partitionBy("feature")
+    so_far = whole.orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def difference(window: Window | None) -> Column:
+        live, training = (F.sum(c).over(window) if window else F.col(c) for c in ("live", "training"))
+        return F.abs(F.try_divide(live, F.sum("live").over(whole)) - F.try_divide(training, F.sum("training").over(whole)))
+
+    counts = values.groupBy("feature", "text", "number").agg(F.sum("live").alias("live"), F.sum("training").alias("training"))
+    return (
+        counts.select("feature", "live", "training", difference(so_far).alias("below"), difference(None).alias("at"))
+        .groupBy("feature")
+        .agg(
+            F.sum("live").alias("live_values"),
+            F.sum("training").alias("training_values"),
+            F.when(F.col("feature").isin(NUMERIC), F.max("below")).otherwise(F.sum("at") / 2).alias("drift"),
+        )
+    )

@@ -94,6 +94,15 @@ DEVICE_MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+ALERT_REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # An alert as posted to the notification service: the reading with Oldpeak
 # widened to double, plus the prediction.  All thirteen fields are required.
 ALERT_FIELDS = READING_COLUMNS + ["prediction"]

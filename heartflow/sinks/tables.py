@@ -48,7 +48,7 @@ class AppendOnceTable:
         self.keys = list(keys)
         self.partition_by = list(partition_by)
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def read(self, schema: T.StructType | str) -> DataFrame:
         """The table, empty if nothing was written yet.  The schema is given,
         since a first write that died leaves a folder without one."""
         if not path_exists(self.spark, self.path):

@@ -46,6 +46,16 @@ class DryRunTransport:
         return f"{self.channel}-{digest}"
 
 
+class DryRunPushes(DryRunTransport):
+    """Like :class:`DryRunTransport`, for push messages: a message without a
+    token has no phone to go to and is refused."""
+
+    def send(self, payload: str, key: str) -> str:
+        if not json.loads(payload).get("token"):
+            raise ValueError("empty token")
+        return super().send(payload, key)
+
+
 def http_factory(url: str, timeout: float = 5.0):
     """Factory for :class:`HttpTransport`, safe to ship to executors."""
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ from heartflow.operators.parse import parse_readings
 from heartflow.operators.records import alert_id
 from heartflow.operators.score import FIXED_RULE
 from heartflow.operators.training import HeartModel
+from heartflow.operators.validate import validate_bodies
 from heartflow.plans.detection import POSITION, classify, monitor_frame, score_classified
 from heartflow.plans.fleet import ORDER, latest_by
 from heartflow.plans.relay import quarantined, relay_records
 from heartflow.schema import (
+    ALERT_REQUEST_SCHEMA,
     DEVICE_ID,
     DEVICE_MESSAGE_SCHEMA,
     FEATURES,
@@ -38,11 +41,11 @@ from heartflow.schema import (
     REASON_NON_FINITE,
     REASON_UNSEEN,
 )
-from heartflow.sinks.delivery import alert_request_body, deliver, write_outcomes
+from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
 from heartflow.sinks.tables import AppendOnceTable, SnapshotTable, merge_by_key
-from heartflow.sinks.transport import dry_run_factory, http_factory
+from heartflow.sinks.transport import DryRunPushes, dry_run_factory, http_factory
 from heartflow.sources.kafka import read_topic, write_topic
-from heartflow.sources.tables import DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
+from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
 from heartflow.streaming.runner import app_arguments, run_to_end, start
 
 POSITION_KEYS = ["partition", "offset"]
@@ -169,6 +172,37 @@ def relay_stream(
     return start(writer, checkpoint, trigger, once, name="relay")
 
 
+REJECTED_REQUEST = "request_id long, received_at timestamp, body string, bad_fields array<string>"
+
+
+class NotifyBatch:
+    """Per micro-batch: invalid alert requests to the quarantine with their
+    failing fields, valid ones to their phones, with the outcome of every
+    send.  A replayed batch sends again and replaces its own outcomes."""
+
+    def __init__(self, sink: str, make_transport: Callable[[], object]):
+        self.sink = sink.rstrip("/")
+        self.make_transport = make_transport
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        requests = validate_bodies(batch, keep=("request_id", "received_at")).persist()
+        try:
+            rejected = requests.where(~F.col("valid")).select("request_id", "received_at", "body", "bad_fields")
+            rejected.write.mode("overwrite").parquet(f"{self.sink}/quarantine/batch_id={batch_id}")
+            pushes = requests.where("valid").select("request_id", push_payload(F.col("_fields")).alias("payload"))
+            write_outcomes(deliver(pushes, "request_id", "payload", self.make_transport, "push"), f"{self.sink}/delivery", batch_id)
+        finally:
+            requests.unpersist()
+
+
+def notify_stream(
+    requests: DataFrame, sink: str, checkpoint: str, make_transport: Callable[[], object], trigger: str | None = "1 second", once: bool = False
+) -> StreamingQuery:
+    """Turn alert requests into push messages continuously."""
+    writer = requests.writeStream.outputMode("append").foreachBatch(NotifyBatch(sink, make_transport))
+    return start(writer, checkpoint, trigger, once, name="notify")
+
+
 class LatestBatch:
     """Fold a micro-batch into a per-device snapshot: the newest row per
     device by (timestamp, offset, partition) across the old snapshot and
@@ -277,12 +311,12 @@ def alert_counts_stream(log: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``run_stream.py <detect|monitor|relay> --source ... --sink ... --checkpoint ...``"""
+    """``run_stream.py <detect|monitor|relay|notify> --source ... --sink ... --checkpoint ...``"""
     from heartflow.session import build_session
 
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv:
-        raise SystemExit("usage: run_stream.py <detect|monitor|relay> [options]")
+        raise SystemExit("usage: run_stream.py <detect|monitor|relay|notify> [options]")
     job, rest = argv[0], argv[1:]
     args = app_arguments(f"heartflow {job} stream", rest, trigger=None if job == "monitor" else "1 second")
     spark = build_session(f"heartflow-{job}", args.master)
@@ -303,6 +337,10 @@ def main(argv: list[str] | None = None) -> None:
     elif job == "relay":
         messages = stream_table(spark, args.source, DEVICE_MESSAGES, DEVICE_MESSAGE_SCHEMA, args.max_files_per_trigger)
         q = relay_stream(messages, args.sink, args.checkpoint, args.kafka_servers, args.trigger, args.once)
+    elif job == "notify":
+        requests = stream_table(spark, args.source, ALERT_REQUESTS, ALERT_REQUEST_SCHEMA, args.max_files_per_trigger)
+        transport = http_factory(args.endpoint, args.timeout) if args.endpoint else partial(DryRunPushes, "push")
+        q = notify_stream(requests, args.sink, args.checkpoint, transport, args.trigger, args.once)
     else:
         raise SystemExit(f"unknown job {job!r}")
     run_to_end(q)
