@@ -15,6 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_seeds(tagged: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each block's ``_seed`` to its rows.
+
+    The keys are compared null-safely: null is a key like any other, and Spark
+    adds no filter to one side only, which would keep the two sides from
+    sharing a shuffle.
+    """
+    names = {k: f"_seed{i}" for i, k in enumerate([*keys, "_block"])}
+    seeds = seeds.withColumnsRenamed(names)
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()]
+    return tagged.join(seeds, same, "left").drop(*names.values())
+
+
 def previous_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -28,23 +41,21 @@ def previous_in_order(
 
     ``block`` must be non-decreasing in ``order`` within a key (for example
     the hour of a timestamp that leads ``order``).  Rows are windowed per
-    (key, block); the last row of each block, found by a partial aggregate,
-    seeds the first row of the next non-empty block.
+    (key, block); the last row of each block seeds the first row of the next
+    non-empty block.
     """
     keys = list(keys)
-    order = list(order)
-    fields = list(dict.fromkeys(order + [carry]))
     tagged = df.withColumn("_block", block)
     w = Window.partitionBy(*keys, "_block").orderBy(*order)
     tagged = tagged.withColumn("_prev_in_block", F.lag(F.col(carry)).over(w)).withColumn(
         "_first_in_block", F.row_number().over(w) == 1
     )
-    last = tagged.groupBy(*keys, "_block").agg(F.max(F.struct(*fields)).alias("_last"))
+    # A maximum per block would not need ``df`` free of copies, so Spark would
+    # compute ``df`` a second time for it; this reads the rows shuffled above.
+    last = tagged.withColumn("_more", F.lead(F.lit(True)).over(w)).where(F.col("_more").isNull())
     w_blocks = Window.partitionBy(*keys).orderBy("_block")
-    seeds = last.select(
-        *keys, "_block", F.lag(F.col("_last")[carry]).over(w_blocks).alias("_seed")
-    )
-    joined = tagged.join(seeds, on=[*keys, "_block"], how="left")
+    seeds = last.select(*keys, "_block", F.lag(carry).over(w_blocks).alias("_seed"))
+    joined = with_seeds(tagged, seeds, keys)
     prev = F.when(F.col("_first_in_block"), F.col("_seed")).otherwise(F.col("_prev_in_block"))
     return joined.withColumn(out, prev).drop("_block", "_prev_in_block", "_first_in_block", "_seed")
 
@@ -75,6 +86,6 @@ def max_before(
     per_block = tagged.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
     w_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     seeds = per_block.select(*keys, "_block", F.max("_block_max").over(w_blocks).alias("_seed"))
-    joined = tagged.join(seeds, on=[*keys, "_block"], how="left")
+    joined = with_seeds(tagged, seeds, keys)
     best = F.greatest(F.col("_max_in_block"), F.col("_seed"))
     return joined.withColumn(out, best).drop("_block", "_max_in_block", "_seed")
