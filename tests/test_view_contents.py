@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from bruteforce import FIELDS, VOCAB, classify, log_records, parse_value, score
 from conftest import folder
-from heartflow.plans import fleet, notification, relay, training
+from heartflow.plans import fleet, logs, notification, relay, training
 
 ODD = folder("odd")
 
@@ -156,6 +156,23 @@ def test_median_heart_rate_is_near_the_middle(spark, records):
         assert middle[0] <= got[device]["max_hr_median"] <= middle[-1]
 
 
+def test_key_device_mismatch_counts(spark, records):
+    rows = pq.read_table(f"{ODD}/heartbeat_log.parquet", columns=["topic", "partition", "offset", "key"]).to_pylist()
+    keys = {(r["partition"], r["offset"]): r["key"] for r in rows if r["topic"] == "heartbeat"}
+    kinds = Counter()
+    for r in records:
+        key, device = keys[r["partition"], r["offset"]], r["DEVICE_ID"]
+        if key is None:
+            kinds["no_key"] += 1
+        elif device is None:
+            kinds["no_device"] += 1
+        elif key == device.encode():
+            kinds["match"] += 1
+        else:
+            kinds["constant" if key == b"device_id" else "other"] += 1
+    check(logs.key_device_mismatch_counts(spark, ODD), kinds.items())
+
+
 def test_device_message_topic_counts(spark):
     rows = pq.read_table(f"{ODD}/device_messages.parquet").to_pylist()
     want = []
