@@ -1,8 +1,9 @@
 """Find benchmark items inside documents by size-partitioned MinHash sketches.
 
-An item and a document are compared by their five-word shingles, lower-cased
-and without punctuation.  A document is contaminated if it holds at least 0.8
-of an item's shingles, however long it is.
+An item and a document are compared by their five-word shingles, without
+punctuation and regardless of case in any script (``STRASSE`` is ``straße``).
+A document is contaminated if it holds at least 0.8 of an item's shingles,
+however long it is.
 
 Similarity of whole sets says little about a short item in a long document, so
 the search is for containment.  Items are partitioned by size.  Of each item,
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heartflow.llm.symbols import LOWER, PUNCTUATION, Runs, mixed, word_bounds, word_hashes
+from heartflow.llm.symbols import PUNCTUATION, Runs, mixed, word_bounds, word_hashes
 from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
@@ -40,8 +41,8 @@ BLOCK = 64 << 20
 
 
 def normal(text: str | None) -> np.ndarray:
-    """The text's bytes in lower case, with spaces for punctuation."""
-    data = LOWER[np.frombuffer((text or "").encode(), dtype=np.uint8)]
+    """The bytes of the case-folded text, with spaces for punctuation."""
+    data = np.frombuffer((text or "").casefold().encode(), dtype=np.uint8).copy()
     data[PUNCTUATION[data]] = 32
     return data
 

@@ -118,6 +118,15 @@ def test_contamination_equals_all_pairs(spark):
     assert len(expected) > 10
 
 
+def test_contamination_ignores_the_case_of_accented_letters(spark):
+    # Made-up items.
+    items = ["où l'élève né à Besançon a-t-il étudié", "die große Straße führt über Köln nach Süden", "ο δρόμος της πόλης είναι μακρύς"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"Before {item.upper()} after" for item in items])
+    found = docs.select("doc_id", F.inline(contamination.items_in(F.col("text"), benchmark))).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(len(items))]
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages with their own syllables.
     rng = random.Random(2)
