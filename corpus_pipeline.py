@@ -18,8 +18,15 @@ LEAST_SHARE = 0.4
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters or without a main language."""
-    found = langid.identify(docs, langid.language_model(docs), F.col("text"))
+    """Drops documents without letters or without a main language.
+
+    Where the labels are too few to tell languages apart, every document with
+    letters stays.
+    """
+    model = langid.language_model(docs)
+    if not model.learned:
+        return docs.filter(F.col("text").rlike(langid.LETTER))
+    found = langid.identify(docs, model, F.col("text"))
     return found.filter((F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") >= LEAST_SHARE)).select("row.*")
 
 

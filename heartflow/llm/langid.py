@@ -13,6 +13,10 @@ texts, so that the transitions learn where languages change.
 A text is labelled in chains of ``CHAIN`` words, each with its own ends.  Its
 language is the one with the most words in expectation, and the score is that
 share.  A text that is null or has no letter is ``und`` with score 0.
+
+Fewer than ``CHAIN`` labelled words teach nothing: the model is not ``learned``,
+and its languages are equally likely for every text.  Without any labelled text
+it has no languages, and every text is ``und``.
 """
 
 from __future__ import annotations
@@ -34,7 +38,8 @@ from heartflow.sources.tables import read_table
 SAMPLE = 2_000
 EXCERPT = 600
 UNDETERMINED = "und"
-WORDS = regex.compile(r"[\p{L}\p{M}]+")
+LETTER = r"[\p{L}\p{M}]"
+WORDS = regex.compile(LETTER + "+")
 SLOTS = 1 << 18
 CHAIN = 64
 # Words whose scores a task remembers; more than two stretches of text can hold.
@@ -80,6 +85,11 @@ class Model:
     weights: np.ndarray  # slots, languages
     moves: np.ndarray  # from, to
 
+    @property
+    def learned(self) -> bool:
+        """Whether it can tell languages apart."""
+        return bool(self.weights.any())
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         found = [features(w) for w in words]
         starts = np.cumsum([0, *map(len, found)])[:-1]

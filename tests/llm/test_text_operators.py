@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from heartflow.llm import contamination, langid, mixing, preferences, repeats, sharding, simhash, token_counts
 from heartflow.llm.byte_repeats import drop_repeated_bytes
 from heartflow.llm.word_repeats import drop_repeated_passages
@@ -143,6 +144,15 @@ def test_language_of_held_out_texts(spark):
     assert sum(x == y for x, y in zip(halves, [0] * 20 + [1] * 20, strict=True)) >= 36
 
 
+@pytest.mark.parametrize("langs", [[None] * 12, ["aa", "bb", "cc", "dd"] * 3, ["aa"] * 12])
+def test_documents_stay_where_no_language_could_be_learned(spark, langs):
+    texts = ["two words", "été", "漢字", "x"] * 2 + ["", None, "12 34 !", "last one"]
+    docs = spark.createDataFrame(list(zip(range(12), texts, langs, strict=True)), "doc_id long, text string, lang string")
+    left = corpus_pipeline.in_a_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r["doc_id"] for r in left.collect()) == [*range(8), 11]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, ["a", "b", None][i % 3] if i % 7 else "a", 1 + i * i % 50) for i in range(3000)] + [(-1, "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
