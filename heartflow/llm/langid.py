@@ -6,9 +6,10 @@ each language.  Learned transitions tie neighbouring words together, so that a
 text that switches languages is labelled in stretches.  Forward-backward gives
 each word's distribution over languages.
 
-Training takes excerpts (``EXCERPT`` characters) of at most ``SAMPLE`` texts with
-known languages, cuts them into runs of a few words and joins runs of different
-texts, so that the transitions learn where languages change.
+Training takes excerpts of at most ``SAMPLE`` texts with known languages, drawn
+from all over each text, so that a shared header counts for no more than its
+part of the text.  It cuts them into runs of a few words and joins runs of
+different texts, so that the transitions learn where languages change.
 
 A text is labelled in chains of ``CHAIN`` words, each with its own ends.  Its
 language is the one with the most words in expectation, and the score is that
@@ -36,7 +37,9 @@ from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
 SAMPLE = 2_000
-EXCERPT = 600
+# Characters of a passage, and passages in the excerpt of a long text.
+PASSAGE = 100
+PASSAGES = 8
 UNDETERMINED = "und"
 LETTER = r"[\p{L}\p{M}]"
 WORDS = regex.compile(LETTER + "+")
@@ -190,11 +193,28 @@ class Labeller:
         return [(self.model.languages[b], float(t[b] / n)) if n else (UNDETERMINED, 0.0) for b, t, n in zip(best, totals, sums, strict=True)]
 
 
+def excerpt(text: str) -> str:
+    """A short text, or words from a passage in each of ``PASSAGES`` equal parts."""
+    part = len(text) / PASSAGES
+    if part <= PASSAGE:
+        return text
+    places = np.random.default_rng(len(text)).random(PASSAGES) * (part - PASSAGE) + np.arange(PASSAGES) * part
+    # A passage may cut its first and last word.
+    return " ".join(w for at in places.astype(int).tolist() for w in WORDS.findall(text[at : at + PASSAGE])[1:-1])
+
+
 def fit(texts: DataFrame, text: Column, label: Column, key: Column) -> Model:
-    """A model of labelled texts; a hash of ``key`` decides on the sample."""
+    """A model of labelled texts; a hash of ``key`` and text decides on the sample."""
+    ship_package(texts.sparkSession)
+
+    def excerpts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(excerpt)
+
+    drawn = F.pandas_udf(excerpts, "string", F.PandasUDFType.SCALAR_ITER)
     known = texts.filter(text.isNotNull() & label.isNotNull())
-    known = known.select(F.substring(text, 1, EXCERPT).alias("text"), label.alias("label"), key.alias("key"))
-    sample = bounded_sample(known, SAMPLE, "key", "text").toPandas()
+    known = known.select(drawn(text).alias("text"), label.alias("label"), key.alias("key"), F.xxhash64(text).alias("print"))
+    sample = bounded_sample(known, SAMPLE, "key", "print").toPandas()
     return train(sample["text"].tolist(), sample["label"].tolist())
 
 

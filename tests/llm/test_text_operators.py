@@ -144,6 +144,20 @@ def test_language_of_held_out_texts(spark):
     assert sum(x == y for x, y in zip(halves, [0] * 20 + [1] * 20, strict=True)) >= 36
 
 
+def test_languages_are_learned_from_all_over_a_text(spark):
+    # Made-up languages; every text opens with words of the first.
+    rng = random.Random(4)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "en", "ver", "ung"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4))) for _ in range(n))
+    header = text("aa", 200)
+    rows = [(i, f"{header} {text(lang, 1500)}", lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = langid.fit(docs, F.col("text"), F.col("lang"), F.col("doc_id"))
+    found = langid.Labeller(model).texts([text(lang, 50) for lang in ["aa", "bb"] * 20])
+    assert [lang for lang, _ in found] == ["aa", "bb"] * 20
+    assert min(score for _, score in found) > 0.9
+
+
 @pytest.mark.parametrize("langs", [[None] * 12, ["aa", "bb", "cc", "dd"] * 3, ["aa"] * 12])
 def test_documents_stay_where_no_language_could_be_learned(spark, langs):
     texts = ["two words", "été", "漢字", "x"] * 2 + ["", None, "12 34 !", "last one"]
