@@ -6,6 +6,10 @@ each language.  Learned transitions tie neighbouring words together, so that a
 text that switches languages is labelled in stretches.  Forward-backward gives
 each word's distribution over languages.
 
+A word is a run of letters, of which every ``LONGEST`` count as a word of their
+own.  In scripts that put no spaces between words, every ``UNSPACED_WORD`` do, so
+that a phrase weighs about as much as in other scripts.
+
 Training takes excerpts of at most ``SAMPLE`` texts with known languages, drawn
 from all over each text, so that a shared header counts for no more than its
 part of the text.  It cuts them into runs of a few words and joins runs of
@@ -22,6 +26,7 @@ it has no languages, and every text is ``und``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -42,7 +47,13 @@ PASSAGE = 100
 PASSAGES = 8
 UNDETERMINED = "und"
 LETTER = r"[\p{L}\p{M}]"
-WORDS = regex.compile(LETTER + "+")
+LONGEST = 40
+UNSPACED_WORD = 3
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+WORDS = regex.compile(f"{LETTER}{{1,{LONGEST}}}")
+MIXED_WORDS = regex.compile(f"(?V1)[{LETTER}--[{UNSPACED}]]{{1,{LONGEST}}}|[{LETTER}&&[{UNSPACED}]]{{1,{UNSPACED_WORD}}}")
+# Blocks that hold all letters of those scripts; much faster to look for.
+MAYBE_UNSPACED = re.compile("[\u0e00-\u1fff\u2e80-\U0001b2ff\U00020000-\U0003ffff]")
 SLOTS = 1 << 18
 CHAIN = 64
 # Words whose scores a task remembers; more than two stretches of text can hold.
@@ -50,11 +61,13 @@ REMEMBERED = 1_000_000
 STRETCH = 1_000_000
 
 
+def words_of(text: str) -> list[str]:
+    return (MIXED_WORDS if MAYBE_UNSPACED.search(text) else WORDS).findall(text)
+
+
 def features(word: str) -> list[int]:
-    """Slots of a word's features; of a long word, its ends stand for it."""
+    """Slots of a word's features."""
     word = word.lower()
-    if len(word) > 40:
-        word = word[:20] + word[-20:]
     edged = f"<{word}>"
     names = {edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1)}
     names |= {edged[:4], edged[-4:], edged[:5], edged[-5:], "=" + word}
@@ -105,7 +118,7 @@ def train(texts: list[str], labels: list[str], rounds: int = 5, seed: int = 0) -
     rng, number = np.random.default_rng(seed), {name: i for i, name in enumerate(languages)}
     runs = []
     for text, label in zip(texts, labels, strict=True):
-        words = WORDS.findall(text)
+        words = words_of(text)
         while words:
             length = int(rng.integers(4, 40))
             runs.append((words[:length], number[label]))
@@ -182,7 +195,7 @@ class Labeller:
 
         for i, text in enumerate(texts):
             for at in range(0, len(text or ""), STRETCH):
-                if words := WORDS.findall(text, at, at + STRETCH):
+                if words := words_of(text[at : at + STRETCH]):
                     held.append(words)
                     owners.append(i)
                 if sum(map(len, held[-50:])) >= STRETCH // 8 or len(held) >= 50:
@@ -200,7 +213,7 @@ def excerpt(text: str) -> str:
         return text
     places = np.random.default_rng(len(text)).random(PASSAGES) * (part - PASSAGE) + np.arange(PASSAGES) * part
     # A passage may cut its first and last word.
-    return " ".join(w for at in places.astype(int).tolist() for w in WORDS.findall(text[at : at + PASSAGE])[1:-1])
+    return " ".join(w for at in places.astype(int).tolist() for w in words_of(text[at : at + PASSAGE])[1:-1])
 
 
 def fit(texts: DataFrame, text: Column, label: Column, key: Column) -> Model:

@@ -158,6 +158,18 @@ def test_languages_are_learned_from_all_over_a_text(spark):
     assert min(score for _, score in found) > 0.9
 
 
+def test_long_runs_of_letters_weigh_as_much_as_their_words():
+    # Made-up phrases.
+    rng = random.Random(6)
+    phrase = lambda letters, n: "".join(rng.choices(letters, k=n))
+    latin = lambda n: " ".join(phrase("abcdefgh", 5) for _ in range(n))
+    for letters in ("今天我们学习语言文字", "กขคงจฉชซ", "абвгдежз"):
+        model = langid.train([latin(80), phrase(letters, 400)] * 20, ["aa", "zz"] * 20)
+        (found,) = langid.Labeller(model).texts([f"{phrase(letters, 300)} {latin(3)}"])
+        assert found[0] == "zz"
+    assert langid.words_of("abc漢字かな交 " + "d" * 50) == ["abc", "漢字か", "な交", "d" * 40, "d" * 10]
+
+
 @pytest.mark.parametrize("langs", [[None] * 12, ["aa", "bb", "cc", "dd"] * 3, ["aa"] * 12])
 def test_documents_stay_where_no_language_could_be_learned(spark, langs):
     texts = ["two words", "été", "漢字", "x"] * 2 + ["", None, "12 34 !", "last one"]
