@@ -1,10 +1,11 @@
 """Remove long repeated passages of words by prefix-partitioned suffix trees.
 
-Suffixes are split by a prefix of a few words (the anchor), and by longer ones
-where many share it, so that each group fits in memory.  A group's suffixes
-form a tree; every internal node is a passage that its leaves share.  Where
-the passage and what its leaves share before it are long enough together, it
-is a maximal repeat.
+Suffixes are split by a prefix of a few words (the anchor), so that each group
+fits in memory.  A group's suffixes form a tree; every internal node is a
+passage that its leaves share.  Where the passage and what its leaves share
+before it are long enough together, it is a maximal repeat.  Passages that are
+equal as a whole, and those around an anchor that very many share, are counted
+by hash instead (see ``repeats``).
 
 Every word covered by a run of the given number of words that also starts
 anywhere else is removed.  Null text has no words.
