@@ -15,20 +15,19 @@ tokens.  Repeated rows and ids each keep their row.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from heartflow.llm.token_counts import byte_letters
@@ -45,6 +44,8 @@ SYMBOLS = 9  # bits of a letter: 256 inside a word, 256 at its end
 # Words a task remembers, and words it looks up at once.
 REMEMBERED = 400_000
 WORDS = 250_000
+# Bytes of text that it holds as Python strings at once.
+SLICE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -153,28 +154,39 @@ class Codec:
             i = after[i]
         return np.array(starts), token[starts]
 
-    @cached_property
-    def rank_of(self) -> dict[tuple[int, int], int]:
-        return {(a, b): rank for rank, (a, b) in enumerate(self.parts.tolist())}
-
-    def merged(self, letters: list[int]) -> list[int]:
-        """The tokens of one word, by its rules in order of rank and place."""
-        rank_of, symbols = self.rank_of, letters[:]
-        before, after = list(range(-1, len(letters) - 1)), list(range(1, len(letters) + 1))
-        ready = [(rank_of[pair], i) for i, pair in enumerate(pairwise(symbols)) if pair in rank_of]
-        heapq.heapify(ready)
-        while ready:
-            rank, i = heapq.heappop(ready)
-            j = after[i]
-            if j == len(letters) or rank_of.get((symbols[i], symbols[j])) != rank:
-                continue
-            symbols[i], symbols[j], after[i] = 512 + rank, -1, after[j]
-            if after[i] < len(letters):
-                before[after[i]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] < len(letters) and (symbols[k], symbols[after[k]]) in rank_of:
-                    heapq.heappush(ready, (rank_of[symbols[k], symbols[after[k]]], k))
-        return [s for s in symbols if s >= 0]
+    def merged(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merges the letters of several words by the rules, lowest rank first,
+        each word's equal pairs together.  A new symbol only occurs in pairs of
+        higher rank, so this keeps the order of the rules."""
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            after = np.minimum(at + 1, len(symbols) - 1)
+            return np.where((word[at] == word[after]) & (at < after), self.ranks(symbols[at], symbols[after]), NEVER)
+
+        rank, done = ranks(np.arange(len(symbols))), []
+        while len(symbols):
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(word)]))
+            busy = lowest < NEVER
+            if not busy.all():
+                done.append((word[~busy], symbols[~busy]))
+                symbols, word, rank, lowest = symbols[busy], word[busy], rank[busy], lowest[busy]
+                if not len(symbols):
+                    break
+            # Of pairs that overlap, as in "aaa", every other one from the left.
+            hit = np.flatnonzero(rank == lowest)
+            count = np.arange(len(hit))
+            hit = hit[(count - np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, count, 0))) % 2 == 0]
+            symbols[hit] = 512 + rank[hit]
+            keep = np.ones(len(symbols), dtype=bool)
+            keep[hit + 1] = False
+            symbols, word, rank = symbols[keep], word[keep], rank[keep]
+            hit -= np.arange(len(hit))
+            changed = np.r_[hit, hit[hit > 0] - 1]
+            rank[changed] = ranks(changed)
+        words, found = np.concatenate([w for w, _ in done]), np.concatenate([f for _, f in done])
+        order = np.argsort(words, kind="stable")
+        return found[order], words[order]
 
     def tokens(self, words: list[bytes]) -> list[bytes]:
         """Each word's token ids, as 32-bit numbers."""
@@ -189,11 +201,26 @@ class Codec:
         edges = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
         packed = found.astype("<u4").tobytes()
         out = [packed[4 * a : 4 * b] for a, b in pairwise(edges)]
-        for i in np.unique(word[inner[~fits]]).tolist():
-            own = letters[ends[i] - len(words[i]) : ends[i]].tolist()
-            out[i] = np.array(self.merged(own), dtype="<u4").tobytes()
+        failed = np.zeros(len(words), dtype=bool)
+        failed[word[inner[~fits]]] = True
+        if failed.any():
+            of = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+            symbols, of = self.merged(letters[failed[of]], of[failed[of]])
+            packed, edges = symbols.astype("<u4").tobytes(), np.flatnonzero(np.diff(of, prepend=-1, append=-1)).tolist()
+            for a, b in pairwise(edges):
+                out[of[a]] = packed[4 * a : 4 * b]
         return out
 
+    def decode(self, ids: bytes) -> str:
+        """The tokens with a space between them, as a vocabulary without a decoder
+        gives them back: word ends stay marked."""
+        return " ".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """One for all tasks of a Python worker."""
+        return Encoder(self)
+
 
 class Encoder:
     """Encodes texts and remembers the words it has met."""
@@ -206,22 +233,28 @@ class Encoder:
         self.library = Tokenizer.from_str(codec.source)
         self.known: dict[str, bytes] = {}
 
-    def words(self, text: str) -> Iterable[str]:
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The words of a text, in lists of bounded length."""
         if self.settled.fullmatch(text):
-            text = self.library.normalizer.normalize_str(text) if not text.isascii() else text.lower()
-            return self.split.findall(text) if len(text) < WORDS else (m[0] for m in self.split.finditer(text))
-        text = self.library.normalizer.normalize_str(text)
-        return (text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text))
-
-    def pieces(self, texts: list[str]) -> Iterator[tuple[int, tuple[str, ...] | bytes]]:
-        """The words of each text, in lists of bounded length, and its special
-        tokens."""
+            text = text.lower() if text.isascii() else self.library.normalizer.normalize_str(text)
+            if len(text) <= WORDS:
+                yield self.split.findall(text)
+                return
+            found = (m[0] for m in self.split.finditer(text))
+        else:
+            text = self.library.normalizer.normalize_str(text)
+            found = (text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text))
+        while part := list(islice(found, WORDS)):
+            yield part
+
+    def pieces(self, texts: list[str]) -> Iterator[tuple[int, list[str] | bytes]]:
+        """The words of each text, and its special tokens."""
         for i, text in enumerate(texts):
             for n, part in enumerate(self.special.split(text) if self.special else [text]):
                 if n % 2:
                     yield i, np.array([self.codec.specials[part]], dtype="<u4").tobytes()
                 else:
-                    for words in batched(self.words(part), WORDS):
+                    for words in self.words(part):
                         yield i, words
 
     def learn(self, words: set[str]) -> None:
@@ -235,10 +268,10 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, as 32-bit numbers."""
         out: list[list[bytes]] = [[] for _ in texts]
-        held: list[tuple[int, tuple[str, ...] | bytes]] = []
+        held: list[tuple[int, list[str] | bytes]] = []
 
         def settle() -> None:
-            self.learn({w for _, piece in held if isinstance(piece, tuple) for w in piece})
+            self.learn({w for _, piece in held if isinstance(piece, list) for w in piece})
             for i, piece in held:
                 out[i].append(piece if isinstance(piece, bytes) else b"".join(map(self.known.__getitem__, piece)))
             held.clear()
@@ -254,42 +287,30 @@ class Encoder:
         return [b"".join(parts) for parts in out]
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with few megabytes of text each."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+    edges = np.flatnonzero(np.diff(sizes // SLICE, prepend=0)).tolist()
+    for a, b in pairwise([0, *(e for e in edges if e), len(batch)]):
+        yield batch.slice(a, b - a)
+
+
 def encode_texts(docs: DataFrame, codec: Codec, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key`` and ``ids``, the token ids of every text."""
+    """``key``, ``ids`` and ``decoded`` of every text: its token ids, as
+    little-endian 32-bit numbers, and what these decode to."""
     ship_package(docs.sparkSession)
     codec.trie  # made once here, then sent along
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     source = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        codec = shared.value
         for batch in batches:
-            found = encoder.encode(batch["text"].to_pylist())
-            edges = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(edges.astype(np.int32), np.frombuffer(b"".join(found), dtype="<i4"))
-            yield pa.RecordBatch.from_arrays([batch["key"], ids], ["key", "ids"])
-
-    return source.mapInArrow(encoded, f"key {source.schema['key'].dataType.simpleString()}, ids array<int>")
-
-
-def decoded(ids: Column, codec: Codec) -> Column:
-    """The tokens with a space between them, as a vocabulary without a decoder
-    gives them back: word ends stay marked."""
-    texts = codec.texts
-
-    @F.arrow_udf("string")
-    def join(batch: pa.Array) -> pa.Array:
-        return pa.array([" ".join(map(texts.__getitem__, row)) for row in batch.to_pylist()], pa.string())
-
-    return join(ids)
-
+            for rows in slices(batch):
+                ids = codec.encoder.encode(rows["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays([rows["key"], pa.array(ids), pa.array(map(codec.decode, ids))], ["key", "ids", "decoded"])
 
-@F.arrow_udf(BinaryType())
-def packed(ids: pa.Array) -> pa.Array:
-    """The ids as little-endian 32-bit numbers."""
-    values = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-    edges = np.cumsum(np.r_[0, ids.value_lengths().to_numpy(zero_copy_only=False)]) * 4
-    return pa.array([values[a:b] for a, b in pairwise(edges.tolist())], pa.binary())
+    return source.mapInArrow(encoded, f"key {source.schema['key'].dataType.simpleString()}, ids binary, decoded string")
 
 
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +319,7 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     codec = Codec.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return encode_texts(read_table(spark, folder, "documents"), codec).select(
         F.col("key").alias("doc_id"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), codec), 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -5,8 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from heartflow.llm.bpe_codec import Codec, Encoder, decoded, encode_texts
-from pyspark.sql import functions as F
+from heartflow.llm.bpe_codec import Codec, Encoder, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test: letters that merge in many ways, rare letters, marks
@@ -42,7 +41,9 @@ def test_pairs_that_fit_are_those_that_merging_leaves(codec):
     def letters(token):
         return [token] if token < 512 else [x for part in codec.parts[token - 512].tolist() for x in letters(part)]
 
-    merged = [codec.merged(letters(x) + letters(y)) == [x, y] for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+    spelled = [letters(x) + letters(y) for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+    symbols, pair = codec.merged(np.concatenate(spelled), np.repeat(np.arange(len(a)), [len(w) for w in spelled]))
+    merged = [symbols[pair == i].tolist() == [a[i], b[i]] for i in range(len(a))]
     assert codec.stable(a, b, np.full(len(a), 2**31)).tolist() == merged
     assert 0 < sum(merged) < len(merged)
 
@@ -52,13 +53,13 @@ def test_texts_come_back_with_marked_word_ends(spark, codec):
     long = "several thousand words of one text, " * 60_000
     rows = [(1, None, "x"), (2, "", "x"), (3, "Hello <|endoftext|>World's", "x"), (3, "Hello <|endoftext|>World's", "x"), (None, long, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    found = encode_texts(docs, codec).withColumn("back", decoded(F.col("ids"), codec)).collect()
+    found = encode_texts(docs, codec).collect()
     assert len(found) == 5
     texts = {r[0]: r[1] or "" for r in rows}
     for row in found:
         ids = library.encode(texts[row.key], add_special_tokens=False).ids
-        assert row.ids == ids
-        assert row.back == library.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(row.ids, dtype="<u4").tolist() == ids
+        assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_empty_table(spark, codec):
