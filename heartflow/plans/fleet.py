@@ -18,6 +18,7 @@ from heartflow.operators.parse import on_topic
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import alert_id, distinct_records
 from heartflow.operators.sequence import previous_in_order
+from heartflow.operators.throttle import throttle
 from heartflow.plans.detection import detect, heartbeat_log, outcomes, scored_columns
 from heartflow.schema import (
     CATEGORICAL,
@@ -390,3 +391,10 @@ def device_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("deviation", F.col("MaxHR") - F.col("baseline_max_hr"))
         .drop("_us", "_later", "_day")
     )
+
+
+def throttle_alerts(spark: SparkSession, folder: str, hours: int = 1) -> DataFrame:
+    """At most one alert per device and hour, with the number held back after
+    each, so that a long episode does not flood the wearer's phone."""
+    alerts = _alerts_with_time(spark, folder).select(DEVICE_ID, "partition", "offset", "timestamp", "alert_id")
+    return throttle(alerts, DEVICE_ID, "timestamp", ["offset", "partition"], hours * 3_600_000_000)

@@ -23,7 +23,7 @@ from heartflow.plans.training import fixed_rule_predictor, train_model
 from heartflow.schema import ALERT_REQUEST_SCHEMA, DEVICE_ID, DEVICE_MESSAGE_SCHEMA, FIXED_VOCABULARY, HEARTBEAT_TOPIC, LOG_SCHEMA
 from heartflow.session import run_folder
 from heartflow.sinks.delivery import OUTCOME_SCHEMA, alert_request_body, deliver, push_payload, write_outcomes
-from heartflow.sinks.tables import AppendOnceTable, SnapshotTable, merge_by_key
+from heartflow.sinks.tables import AppendOnceTable, VersionedTable
 from heartflow.sinks.transport import DryRunPushes, dry_run_factory
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
 from heartflow.streaming import jobs
@@ -106,35 +106,34 @@ def relay_device_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
 def latest_reading_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "latest_reading_stream")
     run_to_end(jobs.latest_reading_stream(_log(spark, folder), f"{run}/status", f"{run}/checkpoint", once=True))
-    return SnapshotTable(spark, f"{run}/status").read()
+    return VersionedTable(spark, f"{run}/status", [DEVICE_ID]).read()
 
 
 def latest_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "latest_alert_stream")
     run_to_end(jobs.latest_alert_stream(_log(spark, folder), f"{run}/status", f"{run}/checkpoint", once=True))
-    return SnapshotTable(spark, f"{run}/status").read()
+    return VersionedTable(spark, f"{run}/status", [DEVICE_ID]).read()
 
 
 def ingest_rate_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "ingest_rate_stream")
     run_to_end(jobs.ingest_rate_stream(_log(spark, folder), f"{run}/minutes", f"{run}/checkpoint", once=True))
-    return SnapshotTable(spark, f"{run}/minutes").read()
+    return VersionedTable(spark, f"{run}/minutes", ["minute", "topic", "partition"]).read()
 
 
 def alert_counts_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "alert_counts_stream")
     run_to_end(jobs.alert_counts_stream(_log(spark, folder), f"{run}/out", f"{run}/checkpoint", once=True))
-    return SnapshotTable(spark, f"{run}/out/minutes").read()
+    return VersionedTable(spark, f"{run}/out/minutes", ["minute"]).read()
 
 
 def upsert_alerts_table(spark: SparkSession, folder: str, passes: int = 2) -> DataFrame:
     """Merge the detected alerts into a durable table by alert_id, once per
     full pass over the log (a replay); the final table has one row per
     alert whatever the number of passes."""
-    table = SnapshotTable(spark, f"{run_folder(spark, 'alerts_table')}/alerts")
-    for version in range(passes):
-        found = detect_alerts(spark, folder)
-        table.commit(merge_by_key(table.read(before=version), found, ["alert_id"]), version)
+    table = VersionedTable(spark, run_folder(spark, "alerts_table"), ["alert_id"])
+    for _ in range(passes):
+        table.upsert(detect_alerts(spark, folder))
     return table.read()
 
 

@@ -3,10 +3,10 @@
 * :class:`AppendOnceTable` — rows keyed by a log position or id; a batch
   appends only keys the table does not hold yet, so a replayed micro-batch
   or a repeated landed row never adds a second row.
-* :class:`SnapshotTable` — a small keyed table (one row per device or per
-  minute) rewritten as a new numbered version per batch; a replay of batch
-  ``n`` rebuilds version ``n`` from version ``n - 1`` and gives the same
-  result.  Readers take the newest complete version.
+* :class:`VersionedTable` — one row per key (a device, a minute, an alert) in
+  hashed buckets.  An update writes the buckets that it changes and a new
+  version, which names the files of all buckets; a replayed update changes
+  nothing.  Readers take the newest version.
 
 Both rely only on Parquet writes and the job-commit marker, so they work on
 any file system Spark writes to.
@@ -14,13 +14,18 @@ any file system Spark writes to.
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heartflow.session import run_folder
+
+BUCKET = "_bucket"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,12 +38,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` completed."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p.suffix("/_SUCCESS")))
-
-
 class AppendOnceTable:
     """Append rows whose ``keys`` are not in the table yet."""
 
@@ -75,40 +74,130 @@ class AppendOnceTable:
         return rows
 
 
-class SnapshotTable:
-    """A keyed table kept as numbered versions ``v=<n>`` under ``path``."""
+class VersionedTable:
+    """A table with one row per key, under ``path``.
 
-    _VERSION = re.compile(r"^v=(\d+)$")
+    ``versions/<n>.json`` lists the files of version ``n`` by bucket; rows lie in
+    ``data``, in folders that are written once.  A key has no nulls.  ``buckets``
+    is fixed by the first update: with enough of them, a bucket stays within about
+    128 MB.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        self._known: dict[int, dict] = {}
+        self._made: set[str] = set()  # files and folders written by this object
 
     def versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
+        fs, folder = _fs(self.spark, f"{self.path}/versions")
+        if not fs.exists(folder):
             return []
-        out = []
-        for status in fs.listStatus(p):
-            m = self._VERSION.match(status.getPath().getName())
-            if m and committed(self.spark, f"{self.path}/v={m.group(1)}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (older than ``before`` if given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-
-
-def merge_by_key(existing: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``existing`` with rows replaced or added by ``updates`` on ``keys``."""
-    if existing is None:
-        return updates
-    kept = existing.join(updates.select(*keys), on=list(keys), how="left_anti")
-    return kept.unionByName(updates)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json") and not name.startswith("."))
+
+    def version(self, number: int) -> dict:
+        """``schema`` and ``files``: for each bucket its files, as path below the
+        table, with their bytes."""
+        if number not in self._known:
+            self._known[number] = json.loads(self.spark.read.text(f"{self.path}/versions/{number}.json", wholetext=True).first()[0])
+        return self._known[number]
+
+    def _rows(self, number: int, buckets: set[str] | None = None) -> DataFrame:
+        content = self.version(number)
+        files = [f"{self.path}/{name}" for b, own in content["files"].items() if buckets is None or b in buckets for name, _ in own]
+        schema = T.StructType.fromJson(content["schema"])
+        return self.spark.read.schema(schema).parquet(*files) if files else self.spark.createDataFrame([], schema)
+
+    def read(self, number: int | None = None) -> DataFrame | None:
+        """A version, or the newest; None before the first update."""
+        if number is None:
+            number = max(self.versions(), default=None)
+        return None if number is None else self._rows(number)
+
+    def upsert(self, batch: DataFrame, newer_by: Sequence[str] = ()) -> int | None:
+        """Adds the rows of ``batch``, one for each key, in place of those with
+        their keys; with ``newer_by``, only where these columns are greater.
+        Returns the new version, or None if nothing changed."""
+        last = max(self.versions(), default=None)
+        old = None if last is None else self.version(last)
+        count = len(old["files"]) if old else self.buckets
+        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("string")).persist()
+        changes = None
+        try:
+            changes, kept = rows, None
+            if old:
+                touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+                before = self._rows(last, touched)
+                there = before.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.struct(*batch.columns).alias("_old"))
+                same = [F.col(k) == F.col(f"_{k}") for k in self.keys]
+                greater = F.struct(*newer_by) > F.struct(*[F.col("_old")[c].alias(c) for c in newer_by]) if newer_by else F.lit(True)
+                differs = ~F.struct(*batch.columns).eqNullSafe(F.col("_old")) & greater
+                changes = rows.join(there, same, "left").filter(F.col("_old").isNull() | differs).select(*rows.columns).persist()
+                kept = before.join(changes.select(*self.keys), self.keys, "left_anti").select(*batch.columns)
+                kept = kept.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("string"))
+            changed = {r[0] for r in changes.select(BUCKET).distinct().collect()}
+            if not changed:
+                return None
+            content = changes if kept is None else changes.unionByName(kept.filter(F.col(BUCKET).isin(changed)))
+            folder = f"data/{uuid.uuid4().hex}"
+            content.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        finally:
+            rows.unpersist()
+            if changes is not None:
+                changes.unpersist()
+        files = {b: self._files(f"{folder}/{BUCKET}={b}") for b in changed}
+        files = {str(b): files.get(str(b), old["files"][str(b)] if old else []) for b in range(count)}
+        return self._publish(0 if last is None else last + 1, {"schema": batch.schema.jsonValue(), "files": files})
+
+    def _files(self, folder: str) -> list[tuple[str, int]]:
+        fs, path = _fs(self.spark, f"{self.path}/{folder}")
+        self._made.add(folder)
+        return [(f"{folder}/{s.getPath().getName()}", s.getLen()) for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet")]
+
+    def _publish(self, number: int, content: dict) -> int:
+        """The version appears whole or not at all, as its file is renamed."""
+        name = f"versions/{number}.json"
+        fs, path = _fs(self.spark, f"{self.path}/{name}")
+        draft = path.getParent().suffix(f"/.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        if fs.exists(path) or not fs.rename(draft, path):
+            raise RuntimeError(f"{path}: another writer has updated the table")
+        self._made.add(name)
+        self._known[number] = content
+        return number
+
+    def expire(self, keep: int = 3) -> list[int]:
+        """Removes all but the newest ``keep`` versions, and the files that no
+        remaining one needs; returns the versions removed.
+
+        Only what this object has written is removed.  Versions go before their
+        files, so an interrupted removal leaves the others whole and can be run
+        again.
+        """
+        every = self.versions()
+        gone = [n for n in every[: max(0, len(every) - keep)] if f"versions/{n}.json" in self._made]
+        for n in gone:
+            self._remove(f"versions/{n}.json")
+            self._known.pop(n, None)
+        needed = {name.rsplit("/", 1)[0] for n in every if n not in gone for own in self.version(n)["files"].values() for name, _ in own}
+        for folder in [m for m in self._made if m.startswith("data/") and m not in needed]:
+            self._remove(folder)
+        return gone
+
+    def _remove(self, made: str) -> None:
+        fs, path = _fs(self.spark, f"{self.path}/{made}")
+        fs.delete(path, True)
+        self._made.discard(made)
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """The frame written once to a new folder of the cluster's shared storage and
+    read back, so that later steps start from these files."""
+    path = run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ Run an application with, for example::
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ from heartflow.schema import (
     REASON_UNSEEN,
 )
 from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
-from heartflow.sinks.tables import AppendOnceTable, SnapshotTable, merge_by_key
+from heartflow.sinks.tables import AppendOnceTable, VersionedTable
 from heartflow.sinks.transport import DryRunPushes, dry_run_factory, http_factory
 from heartflow.sources.kafka import read_topic, write_topic
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
@@ -203,24 +203,34 @@ def notify_stream(
     return start(writer, checkpoint, trigger, once, name="notify")
 
 
-class LatestBatch:
-    """Fold a micro-batch into a per-device snapshot: the newest row per
-    device by (timestamp, offset, partition) across the old snapshot and
-    the batch, so arrival order and copies do not matter."""
+class StatusBatch:
+    """Keeps a table of one row per key up to date: each micro-batch rewrites the
+    buckets that it changes.  Versions beyond the newest ``keep`` are removed."""
 
-    def __init__(self, table: str, columns: list[str]):
-        self.table = table
+    def __init__(self, path: str, keys: list[str], buckets: int = 32, keep: int = 60):
+        self.path, self.keys, self.buckets, self.keep = path, keys, buckets, keep
+        self.table: VersionedTable | None = None
+
+    def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
+        if self.table is None:
+            self.table = VersionedTable(rows.sparkSession, self.path, self.keys, self.buckets)
+        self.table.upsert(rows, newer_by)
+        self.table.expire(self.keep)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.upsert(batch)
+
+
+class LatestBatch(StatusBatch):
+    """Keeps the newest row of each device by (timestamp, offset, partition), so
+    arrival order and copies do not matter."""
+
+    def __init__(self, path: str, columns: list[str], **options):
+        super().__init__(path, [DEVICE_ID], **options)
         self.columns = columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snapshots = SnapshotTable(spark, self.table)
-        previous = snapshots.read(before=batch_id)
-        candidates = latest_by(batch, DEVICE_ID, ORDER, self.columns)
-        if previous is not None:
-            candidates = previous.unionByName(candidates)
-        merged = latest_by(candidates, DEVICE_ID, ORDER, self.columns)
-        snapshots.commit(merged, batch_id)
+        self.upsert(latest_by(batch, DEVICE_ID, ORDER, self.columns), newer_by=ORDER)
 
 
 READING_STATUS = ["timestamp", "partition", "offset", *FEATURES]
@@ -252,19 +262,6 @@ def latest_alert_stream(log: DataFrame, table: str, checkpoint: str, trigger: st
     return start(writer, checkpoint, trigger, once, name="latest_alert")
 
 
-class UpsertBatch:
-    """Replace rows of a snapshot table by key with a batch's rows."""
-
-    def __init__(self, table: str, keys: list[str]):
-        self.table = table
-        self.keys = keys
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        snapshots = SnapshotTable(batch.sparkSession, self.table)
-        previous = snapshots.read(before=batch_id)
-        snapshots.commit(merge_by_key(previous, batch, self.keys), batch_id)
-
-
 def ingest_rate_stream(log: DataFrame, table: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False) -> StreamingQuery:
     """Records per UTC minute of producer time, topic and partition.  A
     streaming aggregation keeps the running counts in checkpointed state
@@ -273,7 +270,7 @@ def ingest_rate_stream(log: DataFrame, table: str, checkpoint: str, trigger: str
     counts = log.groupBy(utc_minute(F.col("timestamp")).alias("minute"), "topic", "partition").agg(
         F.count(F.lit(1)).alias("records")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(UpsertBatch(table, ["minute", "topic", "partition"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(StatusBatch(table, ["minute", "topic", "partition"]))
     return start(writer, checkpoint, trigger, once, name="ingest_rate")
 
 
@@ -283,6 +280,7 @@ class AlertMinutesBatch:
 
     def __init__(self, sink: str):
         self.sink = sink.rstrip("/")
+        self.minutes = StatusBatch(f"{self.sink}/minutes", ["minute"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -295,8 +293,7 @@ class AlertMinutesBatch:
             counts = alerts.groupBy(utc_minute(F.col("timestamp")).alias("minute")).agg(
                 F.count(F.lit(1)).alias("alerts"), F.count_distinct(DEVICE_ID).alias("devices")
             )
-            snapshots = SnapshotTable(spark, f"{self.sink}/minutes")
-            snapshots.commit(merge_by_key(snapshots.read(before=batch_id), counts, ["minute"]), batch_id)
+            self.minutes.upsert(counts)
         finally:
             batch.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import folder
 from heartflow.plans import detection, fleet
 from heartflow.schema import LOG_SCHEMA
-from heartflow.sinks.tables import SnapshotTable
+from heartflow.sinks.tables import VersionedTable
 from heartflow.sinks.transport import dry_run_factory
 from heartflow.sources.tables import stream_table
 from heartflow.streaming import jobs
@@ -65,18 +65,18 @@ def test_status_streams_match_batch_views(spark, scratch):
         _publish(p)
     log = stream_table(spark, f"{scratch}/in", "heartbeat_log", LOG_SCHEMA, max_files_per_trigger=1)
     run_to_end(jobs.latest_reading_stream(log, f"{scratch}/status", f"{scratch}/cp1", once=True))
-    got = SnapshotTable(spark, f"{scratch}/status").read()
+    got = VersionedTable(spark, f"{scratch}/status", ["DEVICE_ID"]).read()
     want = fleet.latest_reading(spark, src)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     log = stream_table(spark, f"{scratch}/in", "heartbeat_log", LOG_SCHEMA, max_files_per_trigger=1)
     run_to_end(jobs.ingest_rate_stream(log, f"{scratch}/minutes", f"{scratch}/cp2", once=True))
-    rates = SnapshotTable(spark, f"{scratch}/minutes").read()
+    rates = VersionedTable(spark, f"{scratch}/minutes", ["minute", "topic", "partition"]).read()
     assert rates.agg(F.sum("records")).first()[0] == spark.read.parquet(f"{src}/heartbeat_log.parquet").count()
 
     log = stream_table(spark, f"{scratch}/in", "heartbeat_log", LOG_SCHEMA, max_files_per_trigger=1)
     run_to_end(jobs.alert_counts_stream(log, f"{scratch}/ac", f"{scratch}/cp3", once=True))
-    minutes = SnapshotTable(spark, f"{scratch}/ac/minutes").read()
+    minutes = VersionedTable(spark, f"{scratch}/ac/minutes", ["minute"]).read()
     assert minutes.agg(F.sum("alerts")).first()[0] == detection.detect_alerts(spark, src).count()
 
 
