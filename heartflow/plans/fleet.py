@@ -7,6 +7,9 @@ large share of the readings is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +36,14 @@ from heartflow.schema import (
     REASON_NON_FINITE,
     REASON_UNSEEN,
 )
+from heartflow.session import run_folder
+from heartflow.sinks.tables import VersionedTable, stored
 from heartflow.sources.tables import read_table
 
-
 ORDER = ["timestamp", "offset", "partition"]
+# What the status tables hold for each device.
+READING_STATUS = ["timestamp", "partition", "offset", *FEATURES]
+ALERT_STATUS = ["timestamp", "partition", "offset", "alert_id", "RestingBP", "MaxHR", "Oldpeak"]
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +70,14 @@ def _alerts_with_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_by(df: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``key``, as a max over a
+def latest_by(df: DataFrame, key: str, order: list[str], columns: list[str], within: Sequence[str] = ()) -> DataFrame:
+    """The row with the greatest ``order`` per ``key`` (and ``within``), as a max over a
     struct led by the ordering fields: partial aggregation keeps one
     candidate per key in each task, so a hot key costs nothing extra."""
     rest = [c for c in columns if c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(best).select(
-        key, *[F.col("_best")[c].alias(c) for c in columns]
+    return df.where(F.col(key).isNotNull()).groupBy(key, *within).agg(best).select(
+        key, *within, *[F.col("_best")[c].alias(c) for c in columns]
     )
 
 
@@ -80,15 +87,51 @@ def latest_by(df: DataFrame, key: str, order: list[str], columns: list[str]) ->
 def latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Current reading of every device: the record with the latest
     (timestamp, offset, partition); late records never replace newer ones."""
-    cols = ["timestamp", "partition", "offset", *FEATURES]
-    return latest_by(_readings(spark, folder), DEVICE_ID, ORDER, cols)
+    return latest_by(_readings(spark, folder), DEVICE_ID, ORDER, READING_STATUS)
 
 
 def latest_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Current alert of every alerting device, as the phone's single
     notification slot shows it."""
-    cols = ["timestamp", "partition", "offset", "alert_id", "RestingBP", "MaxHR", "Oldpeak"]
-    return latest_by(_alerts_with_time(spark, folder), DEVICE_ID, ORDER, cols)
+    return latest_by(_alerts_with_time(spark, folder), DEVICE_ID, ORDER, ALERT_STATUS)
+
+
+def _status_by_day(spark: SparkSession, folder: str) -> dict[str, tuple[VersionedTable, dict[int, date]]]:
+    """The status tables, brought up to date once for every day of the log, with
+    the day that made each version."""
+    out = {}
+    rows = {"latest_reading": (_readings(spark, folder), READING_STATUS), "latest_alert": (_alerts_with_time(spark, folder), ALERT_STATUS)}
+    for name, (source, columns) in rows.items():
+        by_day = source.withColumn("day", utc_date(F.col("timestamp")))
+        updates = stored(latest_by(by_day, DEVICE_ID, ORDER, columns, ["day"]), f"{name}_by_day")
+        table, days = VersionedTable(spark, run_folder(spark, name), [DEVICE_ID]), {}
+        for day in sorted(r["day"] for r in updates.select("day").distinct().collect()):
+            version = table.upsert(updates.where(F.col("day") == day).drop("day"), newer_by=ORDER)
+            if version is not None:
+                days[version] = day
+        out[name] = table, days
+    return out
+
+
+def snapshot_table_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and bytes of the status tables, version by version, and what removing
+    one alone would free."""
+    parts = []
+    for name, (table, days) in _status_by_day(spark, folder).items():
+        made = spark.createDataFrame(list(days.items()), "version int, day date")
+        parts.append(table.sizes().join(F.broadcast(made), "version").select(F.lit(name).alias("table_name"), "day", "rows", "bytes", "own_bytes"))
+    return parts[0].unionByName(parts[1])
+
+
+def expire_table_versions(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Removes all but the newest versions of the status tables; returns every
+    version with whether it stayed, and the rows then found in it."""
+    parts = []
+    for name, (table, days) in _status_by_day(spark, folder).items():
+        table.expire(keep)
+        rows = {version: table.read(version).count() for version in table.versions()}
+        parts += [(name, day, version in rows, rows.get(version)) for version, day in days.items()]
+    return spark.createDataFrame(parts, "table_name string, day date, kept boolean, rows long")
 
 
 # ---------------------------------------------------------------- alerts

@@ -18,13 +18,15 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heartflow.session import run_folder
 
 BUCKET = "_bucket"
+# Enough for tables of about ten million devices.
+BUCKETS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,7 +85,7 @@ class VersionedTable:
     128 MB.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -122,34 +124,38 @@ class VersionedTable:
         their keys; with ``newer_by``, only where these columns are greater.
         Returns the new version, or None if nothing changed."""
         last = max(self.versions(), default=None)
-        old = None if last is None else self.version(last)
-        count = len(old["files"]) if old else self.buckets
-        rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("string")).persist()
-        changes = None
+        files = self.version(last)["files"] if last is not None else {str(b): [] for b in range(self.buckets)}
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(files))).cast("string").alias(BUCKET)
+        row = F.struct(*batch.columns)
+        batch = batch.persist()
         try:
-            changes, kept = rows, None
-            if old:
-                touched = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-                before = self._rows(last, touched)
-                there = before.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.struct(*batch.columns).alias("_old"))
-                same = [F.col(k) == F.col(f"_{k}") for k in self.keys]
-                greater = F.struct(*newer_by) > F.struct(*[F.col("_old")[c].alias(c) for c in newer_by]) if newer_by else F.lit(True)
-                differs = ~F.struct(*batch.columns).eqNullSafe(F.col("_old")) & greater
-                changes = rows.join(there, same, "left").filter(F.col("_old").isNull() | differs).select(*rows.columns).persist()
-                kept = before.join(changes.select(*self.keys), self.keys, "left_anti").select(*batch.columns)
-                kept = kept.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("string"))
-            changed = {r[0] for r in changes.select(BUCKET).distinct().collect()}
-            if not changed:
+            touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+            if not touched:
                 return None
-            content = changes if kept is None else changes.unionByName(kept.filter(F.col(BUCKET).isin(changed)))
+            both = batch.select(bucket, *self.keys, row.alias("_new"), F.lit(None).cast(batch.schema).alias("_old"))
+            if last is not None:
+                before = self._rows(last, touched)
+                both = both.unionByName(before.select(bucket, *self.keys, F.lit(None).cast(batch.schema).alias("_new"), row.alias("_old")))
+            # One shuffle serves the merge and the files, one for each bucket.
+            pairs = both.repartition(BUCKET).groupBy(BUCKET, *self.keys)
+            pairs = pairs.agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("_new", "_old")])
+            order = [F.struct(*[F.col(side)[c].alias(c) for c in newer_by or self.keys]) for side in ("_new", "_old")]
+            wins = order[0] > order[1] if newer_by else F.lit(True)
+            taken = F.col("_old").isNull() | F.coalesce(wins & ~F.col("_new").eqNullSafe(F.col("_old")) & F.col("_new").isNotNull(), F.lit(False))
+            changes = Observation()
+            merged = pairs.withColumn("_taken", taken).observe(changes, F.collect_set(F.when(F.col("_taken"), F.col(BUCKET))).alias("buckets"))
+            content = merged.select(BUCKET, F.when(F.col("_taken"), F.col("_new")).otherwise(F.col("_old")).alias("_row")).select(BUCKET, "_row.*")
             folder = f"data/{uuid.uuid4().hex}"
-            content.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+            content.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         finally:
-            rows.unpersist()
-            if changes is not None:
-                changes.unpersist()
-        files = {b: self._files(f"{folder}/{BUCKET}={b}") for b in changed}
-        files = {str(b): files.get(str(b), old["files"][str(b)] if old else []) for b in range(count)}
+            batch.unpersist()
+        changed = set(changes.get["buckets"])
+        written = {b: self._files(f"{folder}/{BUCKET}={b}") for b in touched}
+        for b in touched - changed:
+            self._remove(f"{folder}/{BUCKET}={b}")
+        if not changed:
+            return None
+        files = files | {b: written[b] for b in changed}
         return self._publish(0 if last is None else last + 1, {"schema": batch.schema.jsonValue(), "files": files})
 
     def _files(self, folder: str) -> list[tuple[str, int]]:
@@ -171,6 +177,24 @@ class VersionedTable:
         self._known[number] = content
         return number
 
+    def sizes(self) -> DataFrame:
+        """For each ``version`` its ``rows``, the ``bytes`` of its files, and
+        ``own_bytes``, those of files that no other version needs."""
+        every = [(n, name, size) for n in self.versions() for own in self.version(n)["files"].values() for name, size in own]
+        listed = self.spark.createDataFrame(every, "version int, file string, bytes long")
+        if not every:
+            return listed.select("version", F.col("bytes").alias("rows"), "bytes", F.col("bytes").alias("own_bytes"))
+        found = self.spark.read.schema("_none int").parquet(*sorted({f"{self.path}/{name}" for _, name, _ in every}))
+        name = F.regexp_extract("_metadata.file_path", r"(data/[0-9a-f]+/[^/]+/[^/]+)$", 1)
+        counts = found.groupBy(name.alias("file")).agg(F.count(F.lit(1)).alias("n"))
+        alone = F.count(F.lit(1)).over(Window.partitionBy("file")) == 1
+        return (
+            listed.withColumn("own", F.when(alone, F.col("bytes")).otherwise(0))
+            .join(counts, "file")
+            .groupBy("version")
+            .agg(F.sum("n").alias("rows"), F.sum("bytes").alias("bytes"), F.sum("own").alias("own_bytes"))
+        )
+
     def expire(self, keep: int = 3) -> list[int]:
         """Removes all but the newest ``keep`` versions, and the files that no
         remaining one needs; returns the versions removed.

@@ -27,7 +27,7 @@ from heartflow.operators.score import FIXED_RULE
 from heartflow.operators.training import HeartModel
 from heartflow.operators.validate import validate_bodies
 from heartflow.plans.detection import POSITION, classify, monitor_frame, score_classified
-from heartflow.plans.fleet import ORDER, latest_by
+from heartflow.plans.fleet import ALERT_STATUS, ORDER, READING_STATUS, latest_by
 from heartflow.plans.relay import quarantined, relay_records
 from heartflow.schema import (
     ALERT_REQUEST_SCHEMA,
@@ -42,7 +42,7 @@ from heartflow.schema import (
     REASON_UNSEEN,
 )
 from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
-from heartflow.sinks.tables import AppendOnceTable, VersionedTable
+from heartflow.sinks.tables import BUCKETS, AppendOnceTable, VersionedTable
 from heartflow.sinks.transport import DryRunPushes, dry_run_factory, http_factory
 from heartflow.sources.kafka import read_topic, write_topic
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
@@ -207,7 +207,7 @@ class StatusBatch:
     """Keeps a table of one row per key up to date: each micro-batch rewrites the
     buckets that it changes.  Versions beyond the newest ``keep`` are removed."""
 
-    def __init__(self, path: str, keys: list[str], buckets: int = 32, keep: int = 60):
+    def __init__(self, path: str, keys: list[str], buckets: int = BUCKETS, keep: int = 60):
         self.path, self.keys, self.buckets, self.keep = path, keys, buckets, keep
         self.table: VersionedTable | None = None
 
@@ -233,13 +233,11 @@ class LatestBatch(StatusBatch):
         self.upsert(latest_by(batch, DEVICE_ID, ORDER, self.columns), newer_by=ORDER)
 
 
-READING_STATUS = ["timestamp", "partition", "offset", *FEATURES]
-ALERT_STATUS = ["timestamp", "partition", "offset", "alert_id", "RestingBP", "MaxHR", "Oldpeak"]
-
-
-def latest_reading_stream(log: DataFrame, table: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False) -> StreamingQuery:
+def latest_reading_stream(
+    log: DataFrame, table: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False, buckets: int = BUCKETS
+) -> StreamingQuery:
     readings = parse_readings(log).where(F.col(DEVICE_ID).isNotNull())
-    writer = readings.writeStream.outputMode("append").foreachBatch(LatestBatch(table, READING_STATUS))
+    writer = readings.writeStream.outputMode("append").foreachBatch(LatestBatch(table, READING_STATUS, buckets=buckets))
     return start(writer, checkpoint, trigger, once, name="latest_reading")
 
 
@@ -257,8 +255,10 @@ def _alerts_with_time(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_alert_stream(log: DataFrame, table: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False) -> StreamingQuery:
-    writer = _alerts_with_time(log).writeStream.outputMode("append").foreachBatch(LatestBatch(table, ALERT_STATUS))
+def latest_alert_stream(
+    log: DataFrame, table: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False, buckets: int = BUCKETS
+) -> StreamingQuery:
+    writer = _alerts_with_time(log).writeStream.outputMode("append").foreachBatch(LatestBatch(table, ALERT_STATUS, buckets=buckets))
     return start(writer, checkpoint, trigger, once, name="latest_alert")
 
 

@@ -19,7 +19,7 @@ def test_an_update_rewrites_only_the_buckets_it_changes(spark, scratch):
     path = f"{scratch}/status"
     table = VersionedTable(spark, path, ["device"], buckets=8)
     rows = {f"d{i}": (f"d{i}", 1, "a") for i in range(100)}
-    assert table.upsert(spark.createDataFrame(list(rows.values()), SCHEMA)) == 0
+    assert table.upsert(spark.createDataFrame(list(rows.values()), SCHEMA), newer_by=["at"]) == 0
     before = stored_files(path)
     one = spark.createDataFrame([("d7", 2, "b"), ("d8", 0, "late"), ("d9", 1, "a")], SCHEMA)
     assert table.upsert(one, newer_by=["at"]) == 1
