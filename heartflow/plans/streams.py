@@ -20,11 +20,12 @@ from heartflow.operators.training import HeartModel
 from heartflow.plans.detection import detect_alerts
 from heartflow.plans.notification import validated_requests
 from heartflow.plans.training import fixed_rule_predictor, train_model
-from heartflow.schema import ALERT_REQUEST_SCHEMA, DEVICE_ID, DEVICE_MESSAGE_SCHEMA, FIXED_VOCABULARY, HEARTBEAT_TOPIC, LOG_SCHEMA
+from heartflow.schema import ALERT_REQUEST_SCHEMA, DEVICE_ID, DEVICE_MESSAGE_SCHEMA, FIXED_VOCABULARY, LOG_SCHEMA
 from heartflow.session import run_folder
 from heartflow.sinks.delivery import OUTCOME_SCHEMA, alert_request_body, deliver, push_payload, write_outcomes
-from heartflow.sinks.tables import AppendOnceTable, VersionedTable
-from heartflow.sinks.transport import DryRunPushes, dry_run_factory
+from heartflow.sinks.outbox import Outbox, alert_attempts
+from heartflow.sinks.tables import AppendOnceTable, VersionedTable, stored
+from heartflow.sinks.transport import DryRunPushes, FaultyEndpoint, dry_run_factory
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
 from heartflow.streaming import jobs
 from heartflow.streaming.runner import run_to_end
@@ -165,37 +166,41 @@ def post_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_undelivered_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Post again every alert that no earlier attempt delivered, and record the
+    """Post again every alert that no recorded attempt delivered, and record the
     outcomes; returns the alerts that were due, with their failed attempts."""
-    run = run_folder(spark, "retry_alerts")
-    attempts = (
-        read_table(spark, folder, "delivery_attempts")
-        .where(F.col("topic") == HEARTBEAT_TOPIC)
-        .groupBy("partition", "offset")
-        .agg(
-            F.count("message_id").alias("delivered"),
-            F.count(F.lit(1)).alias("failed_attempts"),
-            F.max(F.struct("attempted_at", "attempt_id", "error")).alias("last"),
-        )
-    )
-    due = (
-        detect_alerts(spark, folder)
-        .join(attempts, ["partition", "offset"], "left")
-        .where(F.coalesce("delivered", F.lit(0)) == 0)
+    earlier = alert_attempts(read_table(spark, folder, "delivery_attempts"))
+    outbox = Outbox(spark, run_folder(spark, "alert_attempts"), earlier)
+    due = stored(outbox.pending(detect_alerts(spark, folder)), "due_alerts")
+    outbox.post(due, dry_run_factory("alert_post"))
+    return due.select("partition", "offset", "alert_id", DEVICE_ID, "failed_attempts", "last_attempt_at", "last_error")
+
+
+def deliver_pending_alerts(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Posts alerts in several runs that know of each other only by the recorded
+    attempts; returns how often each was posted and whether it arrived.  The
+    endpoint is a stand-in that refuses some posts."""
+    alerts = stored(detect_alerts(spark, folder), "pending_alerts")
+    earlier = alert_attempts(read_table(spark, folder, "delivery_attempts"))
+    path = run_folder(spark, "alert_attempts")
+    for run in range(runs):
+        outbox = Outbox(spark, path, earlier)
+        outbox.post(outbox.pending(alerts), partial(FaultyEndpoint, "alert_post", refuse_odd=run == 0))
+    outbox = Outbox(spark, path, earlier)
+    old = earlier.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("earlier_attempts"))
+    every = outbox.attempts().groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("attempts"), F.count("message_id").alias("delivered"))
+    before = F.coalesce("earlier_attempts", F.lit(0))
+    return (
+        alerts.join(every, ["partition", "offset"], "left")
+        .join(old, ["partition", "offset"], "left")
         .select(
             "partition",
             "offset",
             "alert_id",
-            DEVICE_ID,
-            F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"),
-            F.col("last.attempted_at").alias("last_attempt_at"),
-            F.col("last.error").alias("last_error"),
-            alert_request_body().alias("body"),
+            before.alias("earlier_attempts"),
+            (F.coalesce("attempts", F.lit(0)) - before).alias("posts"),
+            (F.coalesce("delivered", F.lit(0)) > 0).alias("delivered"),
         )
     )
-    due = _written(due, f"{run}/due")
-    _sent(due, run, "alert_id", "body", "alert_post")
-    return due.drop("body")
 
 
 def delivery_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,22 @@ class DryRunPushes(DryRunTransport):
         return super().send(payload, key)
 
 
+class FaultyEndpoint(DryRunTransport):
+    """Like :class:`DryRunTransport`, for rehearsing failures: alerts without a
+    device are refused, and with ``refuse_odd`` those of odd log offsets."""
+
+    def __init__(self, channel: str, refuse_odd: bool):
+        super().__init__(channel)
+        self.refuse_odd = refuse_odd
+
+    def send(self, payload: str, key: str) -> str:
+        if not json.loads(payload).get("DEVICE_ID"):
+            raise ValueError("empty device")
+        if self.refuse_odd and int(key.rsplit("-", 1)[1]) % 2:
+            raise ConnectionError("refused")
+        return super().send(payload, key)
+
+
 def http_factory(url: str, timeout: float = 5.0):
     """Factory for :class:`HttpTransport`, safe to ship to executors."""
 

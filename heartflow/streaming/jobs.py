@@ -41,7 +41,8 @@ from heartflow.schema import (
     REASON_NON_FINITE,
     REASON_UNSEEN,
 )
-from heartflow.sinks.delivery import alert_request_body, deliver, push_payload, write_outcomes
+from heartflow.sinks.delivery import deliver, push_payload, write_outcomes
+from heartflow.sinks.outbox import Outbox
 from heartflow.sinks.tables import BUCKETS, AppendOnceTable, VersionedTable
 from heartflow.sinks.transport import DryRunPushes, dry_run_factory, http_factory
 from heartflow.sources.kafka import read_topic, write_topic
@@ -76,8 +77,8 @@ def detection_metrics(scored: DataFrame) -> DataFrame:
 
 
 class DetectionBatch:
-    """Per micro-batch: write rejected records and new alerts, post every
-    alert of the batch (at least once, keyed by alert_id), log outcomes."""
+    """Per micro-batch: write rejected records and new alerts, and post every
+    alert of the batch that no recorded attempt has delivered."""
 
     def __init__(self, sink: str, make_transport: Callable[[], object], vocabulary: Mapping = FIXED_VOCABULARY):
         self.sink = sink.rstrip("/")
@@ -94,9 +95,8 @@ class DetectionBatch:
             alerts = alert_payload(batch.where(F.col("reason").isNull()), vocabulary=self.vocabulary)
             alerts = alerts.select(*ALERT_COLUMNS).distinct()
             AppendOnceTable(spark, f"{self.sink}/alerts", POSITION_KEYS).insert_new(alerts)
-            posts = alerts.withColumn("_body", alert_request_body())
-            outcomes = deliver(posts, "alert_id", "_body", self.make_transport, "alert_post")
-            write_outcomes(outcomes.withColumn("batch_id", F.lit(batch_id)), f"{self.sink}/delivery", batch_id)
+            outbox = Outbox(spark, f"{self.sink}/attempts")
+            outbox.post(outbox.pending(alerts, narrow=True), self.make_transport)
         finally:
             batch.unpersist()
 
@@ -172,6 +172,12 @@ def relay_stream(
     return start(writer, checkpoint, trigger, once, name="relay")
 
 
+def retry_alerts(spark: SparkSession, sink: str, make_transport: Callable[[], object]) -> None:
+    """Post again every alert in a detection job's ``sink`` that is still due."""
+    outbox = Outbox(spark, f"{sink.rstrip('/')}/attempts")
+    outbox.post(outbox.pending(spark.read.parquet(f"{sink.rstrip('/')}/alerts")), make_transport)
+
+
 REJECTED_REQUEST = "request_id long, received_at timestamp, body string, bad_fields array<string>"
 
 
@@ -308,12 +314,12 @@ def alert_counts_stream(log: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``run_stream.py <detect|monitor|relay|notify> --source ... --sink ... --checkpoint ...``"""
+    """``run_stream.py <detect|retry|monitor|relay|notify> --source ... --sink ... --checkpoint ...``"""
     from heartflow.session import build_session
 
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv:
-        raise SystemExit("usage: run_stream.py <detect|monitor|relay|notify> [options]")
+        raise SystemExit("usage: run_stream.py <detect|retry|monitor|relay|notify> [options]")
     job, rest = argv[0], argv[1:]
     args = app_arguments(f"heartflow {job} stream", rest, trigger=None if job == "monitor" else "1 second")
     spark = build_session(f"heartflow-{job}", args.master)
@@ -328,6 +334,9 @@ def main(argv: list[str] | None = None) -> None:
         vocabulary = model.vocabulary if args.model else FIXED_VOCABULARY
         transport = http_factory(args.endpoint, args.timeout) if args.endpoint else dry_run_factory("alert_post")
         q = detection_stream(spark, log, args.sink, args.checkpoint, transport, model, vocabulary, args.trigger, args.once)
+    elif job == "retry":
+        retry_alerts(spark, args.sink, http_factory(args.endpoint, args.timeout) if args.endpoint else dry_run_factory("alert_post"))
+        return
     elif job == "monitor":
         log = log_stream(spark, args.source, args.max_files_per_trigger, args.kafka_servers, **kafka)
         q = monitor_stream(log, args.checkpoint, once=args.once)

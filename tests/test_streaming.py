@@ -55,8 +55,8 @@ def test_detection_stream_restarts_without_loss_or_duplicates(spark, scratch):
     rejected = spark.read.parquet(f"{sink}/rejected").select("partition", "offset", "reason")
     want = detection.rejected_readings(spark, src).select("partition", "offset", "reason")
     assert rejected.exceptAll(want).count() == 0 and want.exceptAll(rejected).count() == 0
-    posted = spark.read.parquet(f"{sink}/delivery")
-    assert posted.where("status = 'sent'").select("id").distinct().count() == expected.count()
+    posted = spark.read.parquet(f"{sink}/attempts").where("message_id is not null")
+    assert posted.count() == posted.select("partition", "offset").distinct().count() == expected.count()
 
 
 def test_status_streams_match_batch_views(spark, scratch):
