@@ -1,21 +1,25 @@
-"""JSON column functions: one lenient parse per value that also tells text
-which is not one JSON object.
+"""JSON column functions: one parse per value, which also tells text that is not
+one JSON object, and keeps what the text says about each field.
 
-The text is parsed as the only element of an array.  Text with something after
-its object, several objects, or none then gives no array of one object, where
-a plain parse would take the first object and ignore the rest.
+The text is parsed as an element of an array, followed by a mark that the text
+itself can't contain.  Text with something after its object, several objects, or
+none then gives no array of an object and that mark, where a plain parse would
+take the first object and ignore the rest.
 
-Names match case-sensitively, single quotes and NaN/Infinity are accepted, and
-a field of the wrong JSON type becomes null while the other fields are kept.
+Names match case-sensitively, single quotes and NaN/Infinity are accepted, and a
+field of the wrong JSON type becomes null while the others are kept.
 """
 
 from __future__ import annotations
 
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LENIENT = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
+# The name of the mark after a text.
+END = "_end_of_text"
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,10 +29,30 @@ def utf8_text(payload: Column) -> Column:
 
 
 def parse_objects(text: Column, schema: T.StructType, options: dict[str, str] = LENIENT) -> Column:
-    """The objects in ``text`` as an array, or null if it is broken."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    """The objects in ``text`` and the mark at its end, as an array; null if the
+    text is broken."""
+    typed = [f.name for f in schema if not isinstance(f.dataType, T.VariantType)]
+    own = last_values(text, typed) if typed else text
+    marked = F.concat(F.lit("["), own, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(marked, T.ArrayType(T.StructType([*schema, T.StructField(END, T.LongType())])), options)
 
 
 def only_object(objects: Column) -> Column:
     """The object, if the text was exactly one; else null."""
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+    whole = (F.size(objects) == 2) & F.get(objects, F.lit(1))[END].isNotNull()
+    return F.when(whole, F.get(objects, F.lit(0)))
+
+
+def last_values(text: Column, names: list[str]) -> Column:
+    """``text`` without the earlier values of a repeated name.  The parser would keep
+    an earlier value where the last is of the wrong type.
+
+    No name is repeated where the text has as many names as it has different ones;
+    only other texts, and those with uncommon spaces or quotes, are searched.
+    """
+    given = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit(":")))
+    different = sum(F.contains(text, F.lit(f'"{name}":')).cast("int") for name in names)
+    uncommon = F.contains(text, F.lit("':")) | F.contains(text, F.lit(" :")) | F.contains(text, F.lit("\t:")) | F.contains(text, F.lit("\n:"))
+    value = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^,{}\[\]"']*+)"""
+    member = rf"""(?s)["']({"|".join(names)})["']\s*:\s*{value}\s*,(?=.*["']\1["']\s*:)"""
+    return F.when(uncommon | (given != different), F.regexp_replace(text, member, "")).otherwise(text)

@@ -177,6 +177,5 @@ def monitor_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def monitor_frame(log: DataFrame) -> DataFrame:
     """Monitor view of a batch or streaming log frame."""
-    parsed = parse_log(log, schema=MONITOR_SCHEMA)
-    return parsed.select(*POSITION, *MONITOR_SCHEMA.fieldNames())
+    return parse_log(log).select(*POSITION, *MONITOR_SCHEMA.fieldNames())
 
