@@ -94,7 +94,8 @@ class PythonModel:
                 found = predictor.predict(batch[features]) if len(batch) else []
                 yield pd.Series(np.asarray(found, dtype="int32"))
 
-        score = F.pandas_udf(predict, "int", F.PandasUDFType.SCALAR_ITER)
+        # Spark would otherwise call the model again where a filter follows.
+        score = F.pandas_udf(predict, "int", F.PandasUDFType.SCALAR_ITER).asNondeterministic()
         return df.withColumn("prediction", score(F.struct(*[F.col(inputs[f]).alias(f) for f in features])))
 
 

@@ -28,6 +28,7 @@ from heartflow.plans.detection import detect, heartbeat_log, model_inputs, score
 from heartflow.operators.alerts import ALERT_COLUMNS, alert_payload
 from heartflow.schema import ECG_ALIASES, FEATURES, NUMERIC
 from heartflow.session import run_folder
+from heartflow.sinks.tables import stored
 from heartflow.sources.tables import LABELED_READINGS, read_table
 
 PROFILE_COLUMNS = [*FEATURES, LABEL]
@@ -89,15 +90,25 @@ def train_model(spark: SparkSession, folder: str) -> tuple[HeartModel, DataFrame
     return fit_classifier(train, vocabulary), holdout
 
 
+def saved_model(model: HeartModel) -> HeartModel:
+    """The model saved with its vocabulary to the shared folder and loaded from it,
+    as a detection job does before it starts."""
+    spark = model.vocabulary.table.sparkSession
+    path = run_folder(spark, "models")
+    model.save(path)
+    return HeartModel.load(spark, path)
+
+
 def _predict_holdout(model: HeartModel, holdout: DataFrame) -> DataFrame:
     encoded = encode_features(holdout, model.vocabulary)
     return model.transform(encoded).select(F.col("sample_id").cast("bigint"), "prediction")
 
 
 def train_heart_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the classifier and report its predictions on the holdout."""
+    """Train the classifier, save it with its encoders, and report the saved copy's
+    predictions on the holdout."""
     model, holdout = train_model(spark, folder)
-    return _predict_holdout(model, holdout)
+    return _predict_holdout(saved_model(model), holdout)
 
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,10 +165,11 @@ def train_logistic_coefficients(spark: SparkSession, folder: str, l2: float = 0.
 
 def detect_alerts_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     """The detection job with the learned vocabulary and trained classifier
-    in place of the fixed rule; values outside the vocabulary are rejected."""
-    model, _ = train_model(spark, folder)
+    in place of the fixed rule, both saved before and loaded once; values outside
+    the vocabulary are rejected.  Returns the alerts table that it writes."""
+    model = saved_model(train_model(spark, folder)[0])
     scored = detect(heartbeat_log(spark, folder), model=model, vocabulary=model.vocabulary)
-    return distinct_records(alert_payload(scored, vocabulary=model.vocabulary)).select(*ALERT_COLUMNS)
+    return stored(distinct_records(alert_payload(scored, vocabulary=model.vocabulary)).select(*ALERT_COLUMNS), "alerts")
 
 
 def fixed_rule_predictor() -> LinearRule:

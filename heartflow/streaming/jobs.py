@@ -12,10 +12,10 @@ Run an application with, for example::
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,7 @@ from heartflow.operators.validate import validate_bodies
 from heartflow.plans.detection import POSITION, classify, monitor_frame, score_classified
 from heartflow.plans.fleet import ALERT_STATUS, ORDER, READING_STATUS, latest_by
 from heartflow.plans.relay import quarantined, relay_records
+from heartflow.plans.training import train_model
 from heartflow.schema import (
     ALERT_REQUEST_SCHEMA,
     DEVICE_ID,
@@ -41,6 +42,7 @@ from heartflow.schema import (
     REASON_NON_FINITE,
     REASON_UNSEEN,
 )
+from heartflow.session import ship_package
 from heartflow.sinks.delivery import deliver, push_payload, write_outcomes
 from heartflow.sinks.outbox import Outbox
 from heartflow.sinks.tables import BUCKETS, AppendOnceTable, VersionedTable
@@ -119,19 +121,23 @@ def detection_stream(
     return start(writer, checkpoint, trigger, once, name="detect_alerts")
 
 
+def print_rows(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row[0], flush=True)
+
+
 class PrintBatch:
-    """Prints every row of a micro-batch as a JSON line; with ``record`` set,
-    the printed rows are also kept per batch.  Rows come to the console one
-    partition at a time."""
+    """Prints every row of a micro-batch as a JSON line, on the executor that holds
+    it; with ``record`` set, the printed rows are also kept per batch."""
 
     def __init__(self, record: str | None = None):
         self.record = record
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        ship_package(batch.sparkSession)
         batch = batch.persist()
         try:
-            for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-                print(row[0])
+            batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreachPartition(print_rows)
             if self.record:
                 batch.write.mode("overwrite").parquet(f"{self.record.rstrip('/')}/batch_id={batch_id}")
         finally:
@@ -314,12 +320,12 @@ def alert_counts_stream(log: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``run_stream.py <detect|retry|monitor|relay|notify> --source ... --sink ... --checkpoint ...``"""
+    """``run_stream.py <train|detect|retry|monitor|relay|notify> --source ... --sink ... --checkpoint ...``"""
     from heartflow.session import build_session
 
     argv = list(sys.argv[1:] if argv is None else argv)
     if not argv:
-        raise SystemExit("usage: run_stream.py <detect|retry|monitor|relay|notify> [options]")
+        raise SystemExit("usage: run_stream.py <train|detect|retry|monitor|relay|notify> [options]")
     job, rest = argv[0], argv[1:]
     args = app_arguments(f"heartflow {job} stream", rest, trigger=None if job == "monitor" else "1 second")
     spark = build_session(f"heartflow-{job}", args.master)
@@ -334,6 +340,9 @@ def main(argv: list[str] | None = None) -> None:
         vocabulary = model.vocabulary if args.model else FIXED_VOCABULARY
         transport = http_factory(args.endpoint, args.timeout) if args.endpoint else dry_run_factory("alert_post")
         q = detection_stream(spark, log, args.sink, args.checkpoint, transport, model, vocabulary, args.trigger, args.once)
+    elif job == "train":
+        train_model(spark, args.source)[0].save(args.sink)
+        return
     elif job == "retry":
         retry_alerts(spark, args.sink, http_factory(args.endpoint, args.timeout) if args.endpoint else dry_run_factory("alert_post"))
         return

@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import REPO, folder
@@ -94,7 +95,9 @@ def test_application_starts_as_a_script(scratch):
     command = [sys.executable, os.path.join(REPO, "run_stream.py"), "monitor", "--source", folder("sf0.001"), "--sink", scratch]
     done = subprocess.run([*command, "--checkpoint", f"{scratch}/cp", "--once", "--master", "local[2]"], capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
-    assert sum(line.startswith("{") for line in done.stdout.splitlines()) > 20
+    # Executors print the rows, which Spark passes to the error stream.
+    topics = pq.read_table(f"{folder('sf0.001')}/heartbeat_log.parquet", columns=["topic"])["topic"].to_pylist()
+    assert sum(line.startswith('{"partition":') for line in done.stderr.splitlines()) == topics.count("heartbeat")
 
 
 def test_new_fleet_views_follow_from_alerts_and_readings(spark):

@@ -8,7 +8,10 @@ import pytest
 
 from conftest import folder
 from heartflow.plans import detection, fleet, notification, streams, training
+from heartflow.operators.alerts import alert_payload
+from heartflow.operators.score import PythonModel
 from heartflow.schema import FEATURES, NUMERIC
+from heartflow.streaming import jobs
 
 
 def rows(df):
@@ -78,3 +81,18 @@ def test_drift_equals_plain_python(spark):
             drift = sum(abs(ca[v] / len(a) - cb[v] / len(b)) for v in {*a, *b}) / 2
         assert (found[name].live_values, found[name].training_values) == (len(a), len(b))
         assert found[name].drift == pytest.approx(drift)
+
+
+def test_python_models_see_each_reading_once(spark):
+    scored = detection.detect(detection.heartbeat_log(spark, folder("sf0.001")), PythonModel(training.fixed_rule_predictor))
+    plan = alert_payload(scored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_saved_training_is_loaded_by_the_detection_job(spark, scratch):
+    jobs.main(["train", "--source", folder("sf0.001"), "--sink", f"{scratch}/model", "--checkpoint", f"{scratch}/none"])
+    arguments = ["--source", folder("sf0.001"), "--sink", f"{scratch}/out", "--checkpoint", f"{scratch}/cp"]
+    jobs.main(["detect", *arguments, "--model", f"{scratch}/model", "--once"])
+    want = training.detect_alerts_trained_model(spark, folder("sf0.001"))
+    got = spark.read.parquet(f"{scratch}/out/alerts").select(want.columns)
+    assert got.count() and not got.exceptAll(want).count() and not want.exceptAll(got).count()
