@@ -231,3 +231,11 @@ def test_preferences_can_be_undone(spark):
     for side, last in (("chosen", turns[3]), ("rejected", ("assistant", "Bad"))):
         assert undone(row["prompt"] + "".join(s["text"] for s in row[side])) == [(r, t or "") for r, t in [*turns[:3], last]]
     assert row["prompt"].count("Hello") == 1
+
+
+def test_sharded_documents_may_have_columns_named_shard_and_slot(spark):
+    docs = spark.createDataFrame([(n, f"text {n}", "old", 7, None) for n in range(30)], "doc_id long, text string, shard string, slot int, row string")
+    placed = corpus_pipeline.in_shards(spark, docs, "")
+    assert placed.columns == ["doc_id", "text", "row", "shard", "slot"]
+    assert {r["doc_id"] for r in placed.collect()} == set(range(30))
+    assert dict(placed.dtypes)["shard"] == "int"
