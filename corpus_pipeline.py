@@ -49,9 +49,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places every document in a shard and a slot."""
+    """Places every document in a shard and a slot, which take the place of columns
+    of these names."""
     placed = sharding.assign_shards(docs, sharding.PRODUCTION_TREE, carried=tuple(docs.columns))
-    return placed.select("row.*", "shard", "slot")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*others, "shard", "slot")
 
 
 STAGES = [
