@@ -31,28 +31,35 @@ def utf8_text(payload: Column) -> Column:
 def parse_objects(text: Column, schema: T.StructType, options: dict[str, str] = LENIENT) -> Column:
     """The objects in ``text`` and the mark at its end, as an array; null if the
     text is broken."""
-    typed = [f.name for f in schema if not isinstance(f.dataType, T.VariantType)]
-    own = last_values(text, typed) if typed else text
+    own = text if isinstance(schema[0].dataType, T.VariantType) else last_values(text, schema)
     marked = F.concat(F.lit("["), own, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     return F.from_json(marked, T.ArrayType(T.StructType([*schema, T.StructField(END, T.LongType())])), options)
 
 
 def only_object(objects: Column) -> Column:
-    """The object, if the text was exactly one; else null."""
-    whole = (F.size(objects) == 2) & F.get(objects, F.lit(1))[END].isNotNull()
-    return F.when(whole, F.get(objects, F.lit(0)))
+    """The object, if the text was exactly one; else null.  Bound to a variable, the
+    text is parsed once."""
 
+    def first(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & F.get(found, F.lit(1))[END].isNotNull(), F.get(found, F.lit(0)))
 
-def last_values(text: Column, names: list[str]) -> Column:
-    """``text`` without the earlier values of a repeated name.  The parser would keep
-    an earlier value where the last is of the wrong type.
+    return F.transform(F.array(objects), first)[0]
 
-    No name is repeated where the text has as many names as it has different ones;
-    only other texts, and those with uncommon spaces or quotes, are searched.
+
+def last_values(text: Column, schema: T.StructType) -> Column:
+    """``text`` as typed parsing takes it rightly: without the earlier values of a
+    repeated name, which the parser would keep where the last is of the wrong type,
+    and with null for texts such as "NaN", which it takes for numbers.
+
+    One quick pattern knows the usual text, with each name once and in order; only
+    others are searched.
     """
-    given = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit(":")))
-    different = sum(F.contains(text, F.lit(f'"{name}":')).cast("int") for name in names)
-    uncommon = F.contains(text, F.lit("':")) | F.contains(text, F.lit(" :")) | F.contains(text, F.lit("\t:")) | F.contains(text, F.lit("\n:"))
+    bare, quoted = r"""[^,"'{}\[\]]++""", r'"[^"\\]*+"'
+    strings = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
+    members = [rf'(?:"{f}": ?+(?:{quoted + "|" if f in strings else ""}{bare}),? ?+)?+' for f in schema.fieldNames()]
     value = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^,{}\[\]"']*+)"""
-    member = rf"""(?s)["']({"|".join(names)})["']\s*:\s*{value}\s*,(?=.*["']\1["']\s*:)"""
-    return F.when(uncommon | (given != different), F.regexp_replace(text, member, "")).otherwise(text)
+    earlier = rf"""(?s)["']({"|".join(schema.fieldNames())})["']\s*:\s*{value}\s*,(?=.*["']\1["']\s*:)"""
+    numbers = "|".join(f for f in schema.fieldNames() if f not in strings)
+    worded = rf"""["']({numbers})["']\s*:\s*["'][-+]?(?:NaN|INF|Infinity)["']"""
+    last = F.regexp_replace(F.regexp_replace(text, earlier, ""), worded, '"$1":null')
+    return F.when(text.rlike(r"^\{" + "".join(members) + r"\}$"), text).otherwise(last)

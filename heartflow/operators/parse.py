@@ -35,17 +35,10 @@ def parse_payload(
     parse sits inside a generator, so later filters on the fields cannot be
     pushed back into copies of it.
     """
-    names = schema.fieldNames()
-    kept, text, objects = [F.col(k) for k in keep], F.col("_text"), F.col("_objects")
+    kept, text, parsed = [F.col(k) for k in keep], F.col("_text"), F.col("_parsed")
     texts = df.select(*keep, utf8_text(F.col(value)).alias("_text"))
-    done = texts.select(F.inline(F.array(F.struct(*kept, text, parse_objects(text, schema).alias("_objects")))))
-    parsed = only_object(objects)
-    cols = kept + [parsed[f].alias(f) for f in names]
-    for f in (f for f in schema if isinstance(f.dataType, T.FloatType)):
-        # The parser takes texts such as "NaN" for numbers.
-        number = F.abs(parsed[f.name]) < float("inf")
-        quoted = text.rlike(rf"""["']{f.name}["']\s*:\s*["']""")
-        cols[len(keep) + names.index(f.name)] = F.when(number | ~quoted, parsed[f.name]).alias(f.name)
+    done = texts.select(F.inline(F.array(F.struct(*kept, only_object(parse_objects(text, schema)).alias("_parsed")))))
+    cols = kept + [parsed[f].alias(f) for f in schema.fieldNames()]
     if flag:
         cols.append(parsed.isNull().alias(flag))
     return done.select(*cols)

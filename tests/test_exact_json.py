@@ -27,6 +27,8 @@ READINGS = {
     '{"Oldpeak":"NaN"}': {},
     '{"Oldpeak":Infinity}': {"Oldpeak": float("inf")},
     '{"Oldpeak":1.5,"Oldpeak":"x"}': {},
+    '{"Sex":"NaN","note":1}': {"Sex": "NaN"},
+    '{"Age": 45, "Sex": "M", "MaxHR": 150}': {"Age": 45, "Sex": "M", "MaxHR": 150},
     '{"Sex":1,"Age":45.0}': {"Sex": "1"},
 }
 
