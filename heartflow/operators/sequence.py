@@ -2,7 +2,7 @@
 
 A plain window partitioned by device (or by log partition) sends every row
 of a key to one task.  One device can send a third of all readings, and a
-log has only a few partitions, so both operators below split each key into
+log has only a few partitions, so the operators below split each key into
 ordered blocks, work inside blocks with ordinary windows, and stitch the
 blocks together through a small per-block summary.  Results are exact.
 """
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heartflow.sinks.tables import stored
+
 
 def with_seeds(tagged: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each block's ``_seed`` to its rows.
@@ -89,3 +91,24 @@ def max_before(
     joined = with_seeds(tagged, seeds, keys)
     best = F.greatest(F.col("_max_in_block"), F.col("_seed"))
     return joined.withColumn(out, best).drop("_block", "_max_in_block", "_seed")
+
+
+def totals_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_before`` for each of ``values``: its sum over the rows of the
+    same key that come before the row in ``order`` (0 if there are none).  Rows
+    equal in ``order`` are not before each other.
+
+    Spark cuts the rows into ranges of about equal size, whatever the keys, and
+    these are the blocks.  They are written once: ranges drawn anew after the loss
+    of an executor could differ.
+    """
+    keys = list(keys)
+    ranges = stored(df.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "ranges")
+    w = Window.partitionBy(*keys, "_block").orderBy(*order)
+    peers = w.rangeBetween(Window.currentRow, Window.currentRow)
+    per_block = ranges.groupBy(*keys, "_block").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = per_block.select(*keys, "_block", F.struct(*[F.sum(v).over(earlier).alias(v) for v in values]).alias("_seed"))
+    inside = ranges.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(w), F.lit(0)) - F.coalesce(F.sum(v).over(peers), F.lit(0)) for v in values})
+    whole = {f"{v}_before": F.col(f"{v}_before") + F.coalesce(F.col("_seed")[v], F.lit(0)) for v in values}
+    return with_seeds(inside, seeds, keys).withColumns(whole).drop("_block", "_seed")

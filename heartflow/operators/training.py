@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartflow.operators.encode import LearnedVocabulary, Vocabulary, add_codes, rewrite_aliases
+from heartflow.operators.sequence import totals_before
 from heartflow.schema import CATEGORICAL, ECG_ALIASES, FEATURES
 from heartflow.session import run_folder
 
@@ -48,14 +49,14 @@ def fit_encoders(
 
     Aliases are rewritten first; distinct non-null values are compared
     exactly and numbered from 0 in code-point order.  The distinct step is
-    an aggregate with map-side combining, so only distinct values reach the
-    per-field numbering.
+    an aggregate with map-side combining, so only distinct values are numbered,
+    and a field with many of them is numbered in several tasks.
     """
     df = df.withColumn(alias_column, rewrite_aliases(F.col(alias_column), aliases))
     pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in columns]))
     values = df.select(pairs).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("field").orderBy(F.col("value").cast("binary"))
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = totals_before(values.withColumn("one", F.lit(1)), ["field"], ["value"], ["one"])
+    return numbered.select("field", "value", F.col("one_before").cast("int").alias("code"))
 
 
 def learned(encoders: DataFrame) -> LearnedVocabulary:

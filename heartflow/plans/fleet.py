@@ -20,7 +20,7 @@ from heartflow.operators.encode import code_of, label_of, rewrite_aliases
 from heartflow.operators.parse import on_topic
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import alert_id, distinct_records
-from heartflow.operators.sequence import previous_in_order
+from heartflow.operators.sequence import previous_in_order, totals_before
 from heartflow.operators.throttle import throttle
 from heartflow.plans.detection import detect, heartbeat_log, outcomes, scored_columns
 from heartflow.schema import (
@@ -412,27 +412,26 @@ def device_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each scored reading's MaxHR is from the mean of the same
     device's previous 24 hours.
 
-    Rows are windowed per device and UTC day, and each row also serves as
-    history in the next day's window, so a busy device is spread over its days.
-    A day's history is the difference of two running sums, which costs the same
-    however many readings the 24 hours hold."""
-    length = 24 * 3_600_000_000
-    day = F.floor(F.col("_us") / length)
-    readings = _scored(spark, folder).select("partition", "offset", DEVICE_ID, "timestamp", "MaxHR", F.unix_micros("timestamp").alias("_us"))
-    rows = readings.select("*", F.posexplode(F.array(day, day + 1)).alias("_later", "_day"))
-    by_time = Window.partitionBy(DEVICE_ID, "_day").orderBy("_us")
-    before = by_time.rangeBetween(Window.unboundedPreceding, -1)
-    expired = by_time.rangeBetween(Window.unboundedPreceding, -length - 1)
-
-    def within(value: Column) -> Column:
-        return F.coalesce(value.over(before), F.lit(0)) - F.coalesce(value.over(expired), F.lit(0))
+    The history is the difference of two running totals, at the reading and 24
+    hours before it, which costs the same however many readings it holds.  Both
+    moments of a reading are rows of one sequence, which is cut into ranges of equal
+    size, so a busy device is spread over many tasks."""
+    readings = _scored(spark, folder).select("partition", "offset", DEVICE_ID, "timestamp", "MaxHR")
+    at = F.unix_micros("timestamp")
+    moments = readings.select("*", F.posexplode(F.array(at, at - 24 * 3_600_000_000)).alias("_old", "_us"))
+    real = F.col("_old") == 0
+    moments = moments.withColumns({"_n": F.when(real, 1).otherwise(0), "_hr": F.when(real, F.col("MaxHR")).otherwise(0)})
+    totals = totals_before(moments, [DEVICE_ID], ["_us"], ["_n", "_hr"])
+
+    def within(total: str) -> Column:
+        return F.sum(F.when(real, F.col(total)).otherwise(-F.col(total)))
 
     return (
-        rows.withColumn("baseline_readings", within(F.count("MaxHR")))
-        .withColumn("baseline_max_hr", F.try_divide(within(F.sum("MaxHR")), "baseline_readings"))
-        .where(F.col("_later") == 0)
+        totals.groupBy(*readings.columns)
+        .agg(within("_n_before").alias("baseline_readings"), within("_hr_before").alias("_sum"))
+        .withColumn("baseline_max_hr", F.try_divide("_sum", "baseline_readings"))
         .withColumn("deviation", F.col("MaxHR") - F.col("baseline_max_hr"))
-        .drop("_us", "_later", "_day")
+        .drop("_sum")
     )
 
 

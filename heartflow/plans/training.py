@@ -4,7 +4,7 @@ and scoring with learned or user-supplied models."""
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartflow.operators.clean import classify_readings, non_finite
@@ -12,6 +12,7 @@ from heartflow.operators.encode import rewrite_aliases
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import distinct_records
 from heartflow.operators.score import FIXED_RULE, LinearRule, score_external
+from heartflow.operators.sequence import totals_before
 from heartflow.operators.training import (
     LABEL,
     VECTOR,
@@ -209,27 +210,26 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     0 to 1: for numbers the greatest distance between the two cumulative
     distributions, for texts half the summed difference of the values' shares.
 
-    Values are counted before anything is ordered, so only distinct values of a
-    feature meet in a task."""
+    Values are counted before anything is ordered, and a feature with many distinct
+    values is ordered in several tasks."""
     log = distinct_records(parse_log(heartbeat_log(spark, folder)).select("partition", "offset", *FEATURES))
-    nothing = spark.range(1).select(F.explode(F.array(*map(F.lit, FEATURES))).alias("feature")).selectExpr(
-        "feature", "string(null) text", "double(null) number", "0L live", "0L training"
-    )
-    values = feature_values(log, True).unionByName(feature_values(labeled_readings(spark, folder), False)).unionByName(nothing)
-    whole = Window.partitionBy("feature")
-    so_far = whole.orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def difference(window: Window | None) -> Column:
-        live, training = (F.sum(c).over(window) if window else F.col(c) for c in ("live", "training"))
-        return F.abs(F.try_divide(live, F.sum("live").over(whole)) - F.try_divide(training, F.sum("training").over(whole)))
-
+    values = feature_values(log, True).unionByName(feature_values(labeled_readings(spark, folder), False))
     counts = values.groupBy("feature", "text", "number").agg(F.sum("live").alias("live"), F.sum("training").alias("training"))
-    return (
-        counts.select("feature", "live", "training", difference(so_far).alias("below"), difference(None).alias("at"))
-        .groupBy("feature")
-        .agg(
-            F.sum("live").alias("live_values"),
-            F.sum("training").alias("training_values"),
-            F.when(F.col("feature").isin(NUMERIC), F.max("below")).otherwise(F.sum("at") / 2).alias("drift"),
-        )
+    ordered = totals_before(counts, ["feature"], ["text", "number"], ["live", "training"])
+    features = spark.range(1).select(F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
+    totals = ordered.groupBy("feature").agg(F.sum("live").alias("live_values"), F.sum("training").alias("training_values"))
+
+    def difference(live: Column, training: Column) -> Column:
+        return F.abs(F.try_divide(live, "live_values") - F.try_divide(training, "training_values"))
+
+    below = difference(F.col("live_before") + F.col("live"), F.col("training_before") + F.col("training"))
+    at = difference(F.col("live"), F.col("training"))
+    drift = ordered.join(F.broadcast(totals), "feature").groupBy("feature").agg(
+        F.first("live_values").alias("live_values"),
+        F.first("training_values").alias("training_values"),
+        F.when(F.col("feature").isin(NUMERIC), F.max(below)).otherwise(F.sum(at) / 2).alias("drift"),
+    )
+    none = F.lit(0).cast("long")
+    return features.join(drift, "feature", "left").select(
+        "feature", F.coalesce("live_values", none).alias("live_values"), F.coalesce("training_values", none).alias("training_values"), "drift"
     )
