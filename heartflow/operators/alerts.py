@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +35,11 @@ def alert_fields(labels: bool = False, vocabulary: Mapping = FIXED_VOCABULARY) -
     return out
 
 
-def alert_payload(scored: DataFrame, labels: bool = False, vocabulary: Mapping = FIXED_VOCABULARY) -> DataFrame:
-    """Positive readings as alerts: log position, ``alert_id`` and the 13
-    alert fields."""
+def alert_payload(
+    scored: DataFrame, labels: bool = False, vocabulary: Mapping = FIXED_VOCABULARY, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Positive readings as alerts: log position, ``alert_id``, the 13 alert
+    fields and ``extra`` columns."""
     return scored.where(F.col("prediction") == 1).select(
-        "partition", "offset", alert_id().alias("alert_id"), *alert_fields(labels, vocabulary)
+        "partition", "offset", alert_id().alias("alert_id"), *alert_fields(labels, vocabulary), *extra
     )

@@ -9,6 +9,7 @@ continuously with :mod:`heartflow.streaming.jobs`.
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from heartflow.operators.alerts import ALERT_COLUMNS
 from heartflow.operators.encode import Vocabulary
 from heartflow.operators.score import FIXED_RULE, PythonModel
 from heartflow.operators.training import HeartModel
+from heartflow.operators.parse import on_topic
 from heartflow.plans.detection import detect_alerts
 from heartflow.plans.notification import validated_requests
 from heartflow.plans.training import fixed_rule_predictor, train_model
@@ -24,7 +26,7 @@ from heartflow.schema import ALERT_REQUEST_SCHEMA, DEVICE_ID, DEVICE_MESSAGE_SCH
 from heartflow.session import run_folder
 from heartflow.sinks.delivery import OUTCOME_SCHEMA, alert_request_body, deliver, push_payload, write_outcomes
 from heartflow.sinks.outbox import Outbox, alert_attempts
-from heartflow.sinks.tables import AppendOnceTable, VersionedTable, stored
+from heartflow.sinks.tables import AppendOnceTable, DailyTable, VersionedTable, stored
 from heartflow.sinks.transport import DryRunPushes, FaultyEndpoint, dry_run_factory
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, read_table, stream_table
 from heartflow.streaming import jobs
@@ -46,7 +48,25 @@ def _detected(spark: SparkSession, folder: str, model=FIXED_RULE, vocabulary: Vo
     post = dry_run_factory("alert_post")
     run_to_end(jobs.detection_stream(spark, _log(spark, folder), f"{run}/out", f"{run}/checkpoint", post, model, vocabulary, once=True))
     schema = detect_alerts(spark, folder).select(*ALERT_COLUMNS).schema
-    return AppendOnceTable(spark, f"{run}/out/alerts", jobs.POSITION_KEYS).read(schema)
+    alerts = DailyTable(spark, f"{run}/out/alerts", jobs.POSITION_KEYS).read()
+    return spark.createDataFrame([], schema) if alerts is None else alerts
+
+
+def compact_alerts_table(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Alerts and files of each day, after a detection stream has written its alerts
+    in several micro-batches.  The small files are merged halfway, between two
+    micro-batches, and at the end, and those merged are removed."""
+    run = run_folder(spark, "compact_alerts_table")
+    landed = f"{run}/in/{HEARTBEAT_LOG}.parquet"
+    log = on_topic(read_table(spark, folder, HEARTBEAT_LOG))
+    log.withColumn("landing", F.pmod(F.xxhash64("partition", "offset"), F.lit(batches))).write.partitionBy("landing").parquet(landed)
+    files = len(spark.read.schema(LOG_SCHEMA).parquet(landed).inputFiles())
+    source = stream_table(spark, f"{run}/in", HEARTBEAT_LOG, LOG_SCHEMA, max_files_per_trigger=max(1, ceil(files / batches)))
+    post = dry_run_factory("alert_post")
+    handler = jobs.DetectionBatch(f"{run}/out", post, compact_every=max(1, batches // 2), keep=1)
+    run_to_end(jobs.detection_stream(spark, source, f"{run}/out", f"{run}/checkpoint", post, once=True, handler=handler))
+    handler.compact()
+    return DailyTable(spark, f"{run}/out/alerts", jobs.POSITION_KEYS).days().select("day", F.col("rows").alias("alerts"), "files")
 
 
 def detect_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heartflow.functions.time import utc_date, utc_minute
-from heartflow.operators.alerts import ALERT_COLUMNS, alert_payload
+from heartflow.operators.alerts import alert_payload
 from heartflow.operators.parse import parse_readings
 from heartflow.operators.records import alert_id
 from heartflow.operators.score import FIXED_RULE
@@ -45,7 +45,7 @@ from heartflow.schema import (
 from heartflow.session import ship_package
 from heartflow.sinks.delivery import deliver, push_payload, write_outcomes
 from heartflow.sinks.outbox import Outbox
-from heartflow.sinks.tables import BUCKETS, AppendOnceTable, VersionedTable
+from heartflow.sinks.tables import BUCKETS, DailyTable, VersionedTable
 from heartflow.sinks.transport import DryRunPushes, dry_run_factory, http_factory
 from heartflow.sources.kafka import read_topic, write_topic
 from heartflow.sources.tables import ALERT_REQUESTS, DEVICE_MESSAGES, HEARTBEAT_LOG, stream_table
@@ -80,27 +80,49 @@ def detection_metrics(scored: DataFrame) -> DataFrame:
 
 class DetectionBatch:
     """Per micro-batch: write rejected records and new alerts, and post every
-    alert of the batch that no recorded attempt has delivered."""
-
-    def __init__(self, sink: str, make_transport: Callable[[], object], vocabulary: Mapping = FIXED_VOCABULARY):
+    alert of the batch that no recorded attempt has delivered.
+
+    After every ``compact_every`` batches the small files of both tables are merged.
+    Files that only older versions need are removed then, but for those of the newest
+    ``keep`` versions, which may still be read."""
+
+    def __init__(
+        self,
+        sink: str,
+        make_transport: Callable[[], object],
+        vocabulary: Mapping = FIXED_VOCABULARY,
+        compact_every: int = 100,
+        keep: int = 60,
+    ):
         self.sink = sink.rstrip("/")
         self.make_transport = make_transport
         self.vocabulary = vocabulary
+        self.compact_every, self.keep = compact_every, keep
+        self.tables: dict[str, DailyTable] = {}
+
+    def compact(self) -> None:
+        for table in self.tables.values():
+            table.compact()
+            table.expire(self.keep)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not self.tables:
+            self.tables = {name: DailyTable(spark, f"{self.sink}/{name}", POSITION_KEYS) for name in ("alerts", "rejected")}
+        day = utc_date(F.col("timestamp")).alias("_day")
         # Kept before anything reads it, so that the metrics count it once.
         batch = batch.persist()
         try:
-            rejected = batch.where(F.col("reason").isNotNull()).select(*POSITION, "reason")
-            AppendOnceTable(spark, f"{self.sink}/rejected", POSITION_KEYS).insert_new(rejected)
-            alerts = alert_payload(batch.where(F.col("reason").isNull()), vocabulary=self.vocabulary)
-            alerts = alerts.select(*ALERT_COLUMNS).distinct()
-            AppendOnceTable(spark, f"{self.sink}/alerts", POSITION_KEYS).insert_new(alerts)
+            rejected = batch.where(F.col("reason").isNotNull()).select(*POSITION, "reason", day)
+            self.tables["rejected"].insert_new(rejected, "_day")
+            alerts = alert_payload(batch.where(F.col("reason").isNull()), vocabulary=self.vocabulary, extra=[day]).distinct()
+            self.tables["alerts"].insert_new(alerts, "_day")
             outbox = Outbox(spark, f"{self.sink}/attempts")
             outbox.post(outbox.pending(alerts, narrow=True), self.make_transport)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
 
 def detection_stream(
@@ -113,11 +135,13 @@ def detection_stream(
     vocabulary: Mapping = FIXED_VOCABULARY,
     trigger: str | None = "1 second",
     once: bool = False,
+    handler: DetectionBatch | None = None,
 ) -> StreamingQuery:
     """Detect alerts continuously: parse, clean, encode and score each
-    micro-batch, then write and post through :class:`DetectionBatch`."""
+    micro-batch, then write and post through :class:`DetectionBatch` (``handler``,
+    or one with the usual upkeep)."""
     scored = detection_metrics(score_classified(classify(log, vocabulary), model, vocabulary))
-    writer = scored.writeStream.outputMode("append").foreachBatch(DetectionBatch(sink, make_transport, vocabulary))
+    writer = scored.writeStream.outputMode("append").foreachBatch(handler or DetectionBatch(sink, make_transport, vocabulary))
     return start(writer, checkpoint, trigger, once, name="detect_alerts")
 
 
@@ -181,7 +205,9 @@ def relay_stream(
 def retry_alerts(spark: SparkSession, sink: str, make_transport: Callable[[], object]) -> None:
     """Post again every alert in a detection job's ``sink`` that is still due."""
     outbox = Outbox(spark, f"{sink.rstrip('/')}/attempts")
-    outbox.post(outbox.pending(spark.read.parquet(f"{sink.rstrip('/')}/alerts")), make_transport)
+    alerts = DailyTable(spark, f"{sink.rstrip('/')}/alerts", POSITION_KEYS).read()
+    if alerts is not None:
+        outbox.post(outbox.pending(alerts), make_transport)
 
 
 REJECTED_REQUEST = "request_id long, received_at timestamp, body string, bad_fields array<string>"
@@ -287,27 +313,33 @@ def ingest_rate_stream(log: DataFrame, table: str, checkpoint: str, trigger: str
 
 
 class AlertMinutesBatch:
-    """Keep each alert once in an alerts table partitioned by day, then
-    recount the days the batch touched and upsert their minutes."""
+    """Keep each alert once in an alerts table, then recount the days the batch
+    touched and upsert their minutes."""
 
-    def __init__(self, sink: str):
+    def __init__(self, sink: str, compact_every: int = 100, keep: int = 60):
         self.sink = sink.rstrip("/")
         self.minutes = StatusBatch(f"{self.sink}/minutes", ["minute"])
+        self.compact_every, self.keep = compact_every, keep
+        self.alerts: DailyTable | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        if self.alerts is None:
+            self.alerts = DailyTable(batch.sparkSession, f"{self.sink}/alerts", POSITION_KEYS)
         batch = batch.withColumn("day", utc_date(F.col("timestamp"))).persist()
         try:
-            table = AppendOnceTable(spark, f"{self.sink}/alerts", POSITION_KEYS, partition_by=["day"])
-            table.insert_new(batch)
-            days = [r["day"] for r in batch.select("day").distinct().collect()]
-            alerts = table.read(batch.schema).where(F.col("day").isin(days))
-            counts = alerts.groupBy(utc_minute(F.col("timestamp")).alias("minute")).agg(
+            self.alerts.insert_new(batch, "day")
+            days = {str(r["day"]) for r in batch.select("day").distinct().collect()}
+        finally:
+            batch.unpersist()
+        if days:
+            minute = utc_minute(F.col("timestamp")).alias("minute")
+            counts = self.alerts.read(buckets=days).groupBy(minute).agg(
                 F.count(F.lit(1)).alias("alerts"), F.count_distinct(DEVICE_ID).alias("devices")
             )
             self.minutes.upsert(counts)
-        finally:
-            batch.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self.alerts.compact()
+            self.alerts.expire(self.keep)
 
 
 def alert_counts_stream(log: DataFrame, sink: str, checkpoint: str, trigger: str | None = "1 second", once: bool = False) -> StreamingQuery:

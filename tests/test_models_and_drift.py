@@ -11,6 +11,7 @@ from heartflow.plans import detection, fleet, notification, streams, training
 from heartflow.operators.alerts import alert_payload
 from heartflow.operators.score import PythonModel
 from heartflow.schema import FEATURES, NUMERIC
+from heartflow.sinks.tables import DailyTable
 from heartflow.streaming import jobs
 
 
@@ -94,5 +95,5 @@ def test_saved_training_is_loaded_by_the_detection_job(spark, scratch):
     arguments = ["--source", folder("sf0.001"), "--sink", f"{scratch}/out", "--checkpoint", f"{scratch}/cp"]
     jobs.main(["detect", *arguments, "--model", f"{scratch}/model", "--once"])
     want = training.detect_alerts_trained_model(spark, folder("sf0.001"))
-    got = spark.read.parquet(f"{scratch}/out/alerts").select(want.columns)
+    got = DailyTable(spark, f"{scratch}/out/alerts", jobs.POSITION_KEYS).read().select(want.columns)
     assert got.count() and not got.exceptAll(want).count() and not want.exceptAll(got).count()

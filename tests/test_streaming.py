@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import folder
 from heartflow.plans import detection, fleet
 from heartflow.schema import LOG_SCHEMA
-from heartflow.sinks.tables import VersionedTable
+from heartflow.sinks.tables import DailyTable, VersionedTable
 from heartflow.sinks.transport import dry_run_factory
 from heartflow.sources.tables import stream_table
 from heartflow.streaming import jobs
@@ -48,11 +48,11 @@ def test_detection_stream_restarts_without_loss_or_duplicates(spark, scratch):
     _publish(paths[2])
     run()
     run()
-    alerts = spark.read.parquet(f"{sink}/alerts")
+    alerts = DailyTable(spark, f"{sink}/alerts", jobs.POSITION_KEYS).read()
     assert alerts.count() == alerts.select("partition", "offset").distinct().count()
     expected = detection.detect_alerts(spark, src)
     assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
-    rejected = spark.read.parquet(f"{sink}/rejected").select("partition", "offset", "reason")
+    rejected = DailyTable(spark, f"{sink}/rejected", jobs.POSITION_KEYS).read().select("partition", "offset", "reason")
     want = detection.rejected_readings(spark, src).select("partition", "offset", "reason")
     assert rejected.exceptAll(want).count() == 0 and want.exceptAll(rejected).count() == 0
     posted = spark.read.parquet(f"{sink}/attempts").where("message_id is not null")
