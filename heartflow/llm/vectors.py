@@ -11,13 +11,17 @@ all zero, or hold null or non-finite values link with nothing.  Equal vectors
 are one node with a weight.  A piece that many vectors share is split into
 blocks, and pairs of blocks are compared in separate tasks.
 
-The tables miss a pair if every piece differs.  At a cosine of 0.98, one in 17
-bits differs, and one pair in a hundred is missed; closer pairs hardly ever.
+The tables miss a pair if every piece differs.  The longer a piece, the fewer
+vectors share it, so pieces grow with the table, and so many are taken that at the
+least cosine one pair in a hundred or fewer is missed; closer pairs hardly ever.
+Short vectors are rotated more often to give as many pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -31,10 +35,11 @@ from heartflow.session import ship_package
 from heartflow.sources.tables import read_table
 
 SAMPLE = 10_000
-ROTATIONS = 3
 ROUNDS = 30
-PIECE = 16
+PIECE = 16  # bits at least
+MISSED = 0.006
 BLOCK = 2_000
+SLICE = 64
 
 
 def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
@@ -51,17 +56,30 @@ def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return main @ turn
 
 
-def rotations(vectors: np.ndarray) -> np.ndarray:
-    """Several rotations side by side, each learned from another start."""
-    return np.hstack([learn_rotation(vectors, seed) for seed in range(ROTATIONS)])
+@dataclass(frozen=True)
+class Layout:
+    """The length of a piece in bits, and the number of pieces."""
 
+    bits: int
+    tables: int
 
-def pieces(vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
-    """The code of every vector, in numbers of ``PIECE`` bits."""
-    bits = (vectors @ turn >= 0).astype(np.uint8)
-    bits = bits[:, : max(PIECE, bits.shape[1] // PIECE * PIECE)]
-    bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % PIECE)))
-    return np.packbits(bits, axis=1).view(">u2").astype(np.int64)
+    @classmethod
+    def of(cls, rows: int, least: float) -> Layout:
+        """Pieces that some 16 of ``rows`` evenly spread vectors share.  Two vectors
+        at the cosine ``least`` differ in a bit as often as a plane parts them."""
+        bits = max(PIECE, ceil(log2(max(rows, 1))) - 4)
+        agree = (1 - acos(min(least, 0.9999)) / pi) ** bits
+        return cls(bits, ceil(log(MISSED) / log(1 - agree)))
+
+    def rotations(self, vectors: np.ndarray) -> np.ndarray:
+        """Several rotations side by side, each learned from another start."""
+        count = ceil(self.bits * self.tables / max(1, vectors.shape[1]))
+        return np.hstack([learn_rotation(vectors, seed) for seed in range(count)])
+
+    def pieces(self, vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """The code of every vector, one number for each piece."""
+        bits = (vectors @ turn[:, : self.bits * self.tables] >= 0).reshape(len(vectors), self.tables, self.bits)
+        return bits @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -74,15 +92,15 @@ def usable(label: Column, vector: Column) -> Column:
     return label.isNotNull() & vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
 
 
-def coded(turns: dict[int, np.ndarray]):
+def coded(layout: Layout, turns: dict[int, np.ndarray]):
     """The pieces of each vector's code."""
 
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby(batch["vector"].map(len)):
                 if size not in turns:
-                    turns[size] = rotations(np.empty((0, size)))
-                yield rows.assign(code=list(pieces(unit(rows["vector"]), turns[size])))
+                    turns[size] = layout.rotations(np.empty((0, size)))
+                yield rows.assign(code=list(layout.pieces(unit(rows["vector"]), turns[size])))
 
     return codes
 
@@ -95,17 +113,18 @@ def compared(least: float):
         table, same = rows["nth"].iat[0], rows["one"].iat[0] == rows["other"].iat[0]
         x, codes = unit(rows["vector"]), np.array(rows["code"].tolist())[:, :table]
         node, weight, block = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["block"].to_numpy()
-        near = x @ x.T >= least
-        np.fill_diagonal(near, False)
-        if not same:
-            near &= block[:, None] != block[None, :]
-        i, j = np.nonzero(near)
-        first = ~(codes[i] == codes[j]).any(axis=1)
-        i, j = i[first], j[first]
-        links = np.bincount(i, weights=weight[j], minlength=len(node)).astype(np.int64)
+        near = np.zeros((len(x), len(x)), dtype=bool)
+        links = np.zeros(len(x))
+        for start in range(0, len(x), SLICE):  # pairs i < j, a few rows at a time
+            close = np.triu(x[start : start + SLICE] @ x[start:].T >= least, 1)
+            i, j = (at + start for at in np.nonzero(close))
+            new = ~(codes[i] == codes[j]).any(axis=1)
+            if not same:
+                new &= block[i] != block[j]
+            i, j = i[new], j[new]
+            near[i, j] = near[j, i] = True
+            links += np.bincount(i, weight[j], len(x)) + np.bincount(j, weight[i], len(x))
         out = [(int(node[k]), int(node[k]), int(links[k])) for k in np.flatnonzero(links)]
-        near[:] = False
-        near[i, j] = True
         rest = links > 0
         while rest.any():
             ready = [int(rest.argmax())]
@@ -141,10 +160,11 @@ def near_vectors(rows: DataFrame, least: float = 0.98, id_col: str = "vec_id", v
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("least")
     )
     sample = bounded_sample(nodes.select("node", "vector"), SAMPLE, "node").toPandas()["vector"]
-    turns = {n: rotations(unit(same)) for n, same in sample.groupby(sample.map(len))}
+    layout = Layout.of(nodes.count(), least)
+    turns = {n: layout.rotations(unit(same)) for n, same in sample.groupby(sample.map(len))}
 
     schema = T.StructType([*nodes.drop("least").schema, T.StructField("code", T.ArrayType(T.LongType()))])
-    codes = saved(nodes.drop("least").mapInPandas(coded(turns), schema), "vector_codes")
+    codes = saved(nodes.drop("least").mapInPandas(coded(layout, turns), schema), "vector_codes")
     piece = F.xxhash64("label", F.size("vector"), "nth", "piece")
     entries = codes.select("node", F.posexplode("code").alias("nth", "piece"), "label", "vector").select("node", "nth", piece.alias("entry"))
     sizes = saved(entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1"), "vector_tables")

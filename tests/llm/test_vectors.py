@@ -1,6 +1,10 @@
 """Near-duplicate vectors against all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import types as T
 
 from heartflow.llm import vectors
@@ -28,3 +32,30 @@ def test_links_and_components(spark, monkeypatch):
     assert sum(got[i][0] for i in range(len(x))) >= 0.97 * linked.sum() > 1000
     assert all(got[i] == (0, i) for i in [*range(1000, 1005), 2000, 2001])
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("size", [8, 16, 64])
+@pytest.mark.parametrize("rows", [1000, 1 << 26])
+def test_tables_hold_nine_in_ten_pairs_at_the_least_cosine(size, rows):
+    rng = np.random.default_rng(size)
+    layout = vectors.Layout.of(rows, 0.98)
+    x = rng.normal(size=(4000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    y = 0.98 * x + (1 - 0.98**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = layout.rotations(x[:1000])
+    assert (layout.pieces(x, turn) == layout.pieces(y, turn)).any(axis=1).mean() >= 0.9
+
+
+def test_a_crowded_group_takes_little_memory():
+    rng = np.random.default_rng(1)
+    near = rng.normal(size=64) + rng.normal(size=(4000, 64)) * 0.01
+    rows = pd.DataFrame({"group": 1, "nth": 11, "one": 0, "other": 1, "block": np.arange(4000) % 2, "node": np.arange(4000), "copies": 1})
+    rows["vector"], rows["code"] = list(near), list(rng.integers(0, 1 << 40, (4000, 12)))
+    tracemalloc.start()
+    found = pd.concat(vectors.compared(0.98)(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["links"].sum() == 4000 * 2000
+    assert peak < 150 << 20
