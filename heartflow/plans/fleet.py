@@ -17,6 +17,7 @@ from heartflow.functions.text import labelled, positional_text
 from heartflow.functions.time import micros_between, utc_date, utc_hour
 from heartflow.operators.clean import incomplete
 from heartflow.operators.encode import code_of, label_of, rewrite_aliases
+from heartflow.operators.linking import linked_groups
 from heartflow.operators.parse import on_topic
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import alert_id, distinct_records
@@ -408,6 +409,22 @@ def alert_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.join(arrived, ["partition", "offset"], "left").withColumn("latency_us", latency)
 
 
+def link_renewed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every push token with the smallest token of the same phone.
+
+    A message sent to a token that was renewed meanwhile is received under the new
+    one, so all tokens of a message belong to one phone."""
+    readings = _readings(spark, folder).select("partition", "offset", F.col(DEVICE_ID).alias("token")).where("token is not null")
+    attempts = read_table(spark, folder, "delivery_attempts").where((F.col("topic") == HEARTBEAT_TOPIC) & F.col("message_id").isNotNull())
+    received = read_table(spark, folder, "delivery_receipts").select("message_id", "token")
+    sent = attempts.join(readings, ["partition", "offset"]).select("message_id", "token")
+    tokens = stored(sent.union(received).distinct(), "message_tokens")
+    links = tokens.join(tokens.groupBy("message_id").agg(F.min("token").alias("a")), "message_id").select("a", F.col("token").alias("b"))
+    phones = linked_groups(links).select(F.col("node").alias("token"), F.col("top").alias("phone"))
+    every = readings.select("token").union(received.select("token")).distinct()
+    return every.join(phones, "token", "left").select("token", F.coalesce("phone", "token").alias("phone"))
+
+
 def device_baseline_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each scored reading's MaxHR is from the mean of the same
     device's previous 24 hours.

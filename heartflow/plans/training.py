@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartflow.operators.clean import classify_readings, non_finite
+from heartflow.operators.crossval import PENALTIES, losses
 from heartflow.operators.encode import rewrite_aliases
 from heartflow.operators.parse import parse_readings as parse_log
 from heartflow.operators.records import distinct_records
@@ -164,6 +165,21 @@ def train_logistic_coefficients(spark: SparkSession, folder: str, l2: float = 0.
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def cross_validate_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log-loss of each penalty over five folds, copies of a record kept
+    together.  The model with the best penalty (the larger on a tie) is fitted on all
+    rows and saved with its encoders for the detection job."""
+    labeled = labeled_readings(spark, folder)
+    vocabulary = learned(learn_encoders(labeled))
+    rows = complete_labelled(labeled)
+    judged, found = losses(rows, vocabulary)
+    best = min(zip(found, PENALTIES, strict=False), key=lambda pair: (pair[0], -pair[1]), default=(None, None))[1]
+    if best is not None:
+        saved_model(fit_classifier(rows, vocabulary, reg_param=2 * best))
+    table = [(penalty, judged, loss, penalty == best) for penalty, loss in zip(PENALTIES, found, strict=False)]
+    return spark.createDataFrame(table, "penalty double, rows long, log_loss double, chosen boolean")
+
+
 def detect_alerts_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     """The detection job with the learned vocabulary and trained classifier
     in place of the fixed rule, both saved before and loaded once; values outside
