@@ -34,7 +34,6 @@ from heartflow.schema import (
     ALERT_REQUEST_SCHEMA,
     DEVICE_ID,
     DEVICE_MESSAGE_SCHEMA,
-    FEATURES,
     FIXED_VOCABULARY,
     LOG_SCHEMA,
     REASON_INCOMPLETE,
