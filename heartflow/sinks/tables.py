@@ -254,7 +254,9 @@ class DailyTable(Versions):
                 # Min/max statistics skip files outside the batch's range of the last key.
                 held = self._rows(last, set(days)).where(F.col(self.keys[-1]).between(*span))
                 new = rows.join(held.select(*self.keys), self.keys, "left_anti")
-            new.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+            # The rows of a day meet, and large days are split: else each task would
+            # write a small file for every day.
+            new.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         finally:
             rows.unpersist()
         written = {d: own for d in days if (own := self._files(f"{folder}/{BUCKET}={d}"))}

@@ -45,6 +45,20 @@ def test_merging_keeps_every_row_once_and_replays_add_nothing(spark, scratch):
     assert content(table) == want
 
 
+def test_a_batch_adds_one_file_for_each_day(spark, scratch):
+    table = DailyTable(spark, f"{scratch}/alerts", ["partition", "offset"])
+    rows = spark.range(0, 4000, 1, 8).selectExpr("int(id % 4) partition", "id offset", "string(id) text", "date_add(date'2026-03-02', int(id % 5)) day")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    # Small partitions stay apart, as in a micro-batch.
+    spark.conf.set(coalesce, "false")
+    try:
+        table.insert_new(rows, "day")
+    finally:
+        spark.conf.set(coalesce, before)
+    assert [(r.rows, r.files) for r in table.days().collect()] == [(800, 1)] * 5
+
+
 def test_large_files_stay_as_they_are(spark, scratch):
     table = DailyTable(spark, f"{scratch}/alerts", ["partition", "offset"])
     day = "date'2026-03-02' day"
