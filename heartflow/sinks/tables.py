@@ -300,9 +300,13 @@ class DailyTable(Versions):
         return counts.groupBy(day).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"))
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, by: str | None = None) -> DataFrame:
     """The frame written once to a new folder of the cluster's shared storage and
-    read back, so that later steps start from these files."""
+    read back, so that later steps start from these files.  With ``by``, each value of
+    that column has its own files, and a step that needs one value reads only these."""
     path = run_folder(df.sparkSession, kind)
-    df.write.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+    else:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
